@@ -63,11 +63,20 @@ def report(cm: DataFrame, group_cols: list[str]) -> DataFrame:
     def wavg(a, b):
         return safe(a * F.col("s0") + b * F.col("s1"), n)
 
+    def row(name, p, r, f, sup):
+        return F.struct(
+            F.lit(name).alias("class"),
+            p.cast("double").alias("precision"),
+            r.cast("double").alias("recall"),
+            f.cast("double").alias("f1"),
+            sup.cast("bigint").alias("support"),
+        )
+
     rows = F.array(
-        F.struct(F.lit("0").alias("class"), F.col("p0").alias("precision"), F.col("r0").alias("recall"), F.col("f0").alias("f1"), F.col("s0").alias("support")),
-        F.struct(F.lit("1"), F.col("p1"), F.col("r1"), F.col("f1"), F.col("s1")),
-        F.struct(F.lit("macro avg"), (F.col("p0") + F.col("p1")) / 2, (F.col("r0") + F.col("r1")) / 2, (F.col("f0") + F.col("f1")) / 2, n),
-        F.struct(F.lit("weighted avg"), wavg(F.col("p0"), F.col("p1")), wavg(F.col("r0"), F.col("r1")), wavg(F.col("f0"), F.col("f1")), n),
+        row("0", F.col("p0"), F.col("r0"), F.col("f0"), F.col("s0")),
+        row("1", F.col("p1"), F.col("r1"), F.col("f1"), F.col("s1")),
+        row("macro avg", (F.col("p0") + F.col("p1")) / 2, (F.col("r0") + F.col("r1")) / 2, (F.col("f0") + F.col("f1")) / 2, n),
+        row("weighted avg", wavg(F.col("p0"), F.col("p1")), wavg(F.col("r0"), F.col("r1")), wavg(F.col("f0"), F.col("f1")), n),
     )
     out = base.select(*group_cols, F.explode(rows).alias("_r"))
     return out.select(
