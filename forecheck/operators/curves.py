@@ -89,12 +89,14 @@ def report(cm: DataFrame, group_cols: list[str]) -> DataFrame:
     )
 
 
-def threshold_counts(scored: DataFrame, group_cols: list[str]) -> DataFrame:
+def threshold_counts(scored: DataFrame, group_cols: list[str], weight: str | None = None) -> DataFrame:
     """One row per group and distinct score: ``tp`` and ``fp`` counted at that
     threshold, the group totals ``P`` and ``N``, and the previous point's
     ``tp_prev`` / ``fp_prev`` (0 before the first point)."""
+    w = F.col(weight) if weight else F.lit(1)
     hist = scored.groupBy(*group_cols, "score").agg(
-        F.count_if(F.col("label") == 1).alias("_pos"), F.count_if(F.col("label") != 1).alias("_neg")
+        F.sum(F.when(F.col("label") == 1, w).otherwise(0)).alias("_pos"),
+        F.sum(F.when(F.col("label") != 1, w).otherwise(0)).alias("_neg"),
     )
     down = Window.partitionBy(*group_cols).orderBy(F.col("score").desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = Window.partitionBy(*group_cols)

@@ -73,7 +73,7 @@ def split_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tree design rows with ``is_test`` and ``fold``."""
-    return feat.tree_design(split_rows(spark, data_dir), keep=SPLIT_COLUMNS)
+    return feat.tree_design(split_rows(spark, data_dir), keep=("abs_err", *SPLIT_COLUMNS))
 
 
 def split_onehot(spark: SparkSession, data_dir: str) -> DataFrame:
