@@ -130,28 +130,31 @@ def _random_features(X: np.ndarray, gamma: float, n: int, seed: int) -> np.ndarr
     return np.sqrt(2.0 / n) * np.cos(X @ W + b)
 
 
-def _knn_scores(Xt, yt, mt, Xe, k: int, weighting: str, chunk: int = 512) -> np.ndarray:
+def _knn_scores(Xt, yt, mt, Xe, k: int, weighting: str, chunk: int = 1024) -> np.ndarray:
     """Weighted share of bad rows among the k nearest training rows (copies
     count through their multiplicity); distance ties are broken by the fixed
     order of the training rows; with distance weighting an exact match takes
     all the weight."""
     out = np.empty(len(Xe))
     tn = (Xt**2).sum(1)
+    kk = min(k, len(Xt))
     for s in range(0, len(Xe), chunk):
         q = Xe[s : s + chunk]
         d2 = np.maximum((q**2).sum(1)[:, None] + tn[None, :] - 2.0 * q @ Xt.T, 0.0)
-        order = np.lexsort((np.broadcast_to(np.arange(len(Xt)), d2.shape), d2), axis=1)
+        # every row at or below the k-th smallest distance is a candidate
+        kth = np.partition(d2, kk - 1, axis=1)[:, kk - 1]
         for i in range(len(q)):
-            idx = order[i]
+            cand = np.flatnonzero(d2[i] <= kth[i])
+            idx = cand[np.lexsort((cand, d2[i, cand]))]
             cm = np.cumsum(mt[idx])
-            last = int(np.searchsorted(cm, k)) + 1
+            last = min(int(np.searchsorted(cm, k)) + 1, len(idx))
             sel = idx[:last]
             take = mt[sel].astype(float)
             take[-1] -= max(0.0, cm[last - 1] - k)
             dist = np.sqrt(d2[i, sel])
             if weighting == "distance":
                 zero = dist == 0
-                wts = np.where(zero, 1.0, 0.0) * take if zero.any() else take / dist
+                wts = np.where(zero, take, 0.0) if zero.any() else take / dist
             else:
                 wts = take
             out[s + i] = float(wts @ yt[sel]) / float(wts.sum())
@@ -161,51 +164,63 @@ def _knn_scores(Xt, yt, mt, Xe, k: int, weighting: str, chunk: int = 512) -> np.
 # ---------------------------------------------------------------- one group
 
 
+def fit_predict(Xt, yt, mt, Xe, method: Method, params: dict, target=None) -> np.ndarray:
+    """Fit on training rows (``mt`` = multiplicities) and return the eval
+    rows' scores; for the SVM kinds the margins."""
+    return _fit(Xt, yt, mt, Xe, method, params, target)[0]
+
+
+def _fit(Xt, yt, mt, Xe, method: Method, params: dict, target=None):
+    margin = np.full(len(Xe), np.nan)
+    if len(Xt) == 0 or len(Xe) == 0:
+        return np.full(len(Xe), np.nan), margin
+    if method.scale:
+        mu = np.average(Xt, axis=0, weights=mt)
+        sd = np.sqrt(np.average((Xt - mu) ** 2, axis=0, weights=mt))
+        sd = np.where(sd > 0, sd, 1.0)
+        Xt, Xe = (Xt - mu) / sd, (Xe - mu) / sd
+    if method.kind == "knn":
+        return _knn_scores(Xt, yt, mt, Xe, int(params.get("k", 5)), str(params.get("weights", "uniform"))), margin
+    if method.kind == "linear":
+        A = np.hstack([Xt, np.ones((len(Xt), 1))])
+        beta = _least_squares(A, np.asarray(target, float), mt)
+        return np.hstack([Xe, np.ones((len(Xe), 1))]) @ beta, margin
+    if method.kind == "rbf_svm":
+        g = float(params.get("gamma", 1.0))
+        Xt = _random_features(Xt, g, method.n_random_features, method.seed)
+        Xe = _random_features(Xe, g, method.n_random_features, method.seed)
+    A = np.hstack([Xt, np.ones((len(Xt), 1))])
+    w = _class_weights(yt, mt, method.weights)
+    C = float(params.get("C", 1.0))
+    if method.kind == "logistic":
+        beta = _newton(A, yt.astype(float), w, C, "logistic")
+        margin = np.hstack([Xe, np.ones((len(Xe), 1))]) @ beta
+        return 1.0 / (1.0 + np.exp(-margin)), margin
+    beta = _newton(A, np.where(yt == 1, 1.0, -1.0), w, C, "squared_hinge")
+    margin = np.hstack([Xe, np.ones((len(Xe), 1))]) @ beta
+    return margin, margin
+
+
 def fit_and_score(pdf: pd.DataFrame, method: Method, features: list[str]) -> pd.DataFrame:
     """Fit one model on the group's training rows and score its eval rows."""
     params = {**method.defaults, **_params(pdf)}
     mask = params.get("features")
-    cols = [c for c in features if mask is None or c in mask.split(",")]
+    cols = [c for c in features if mask is None or c in str(mask).split(",")]
     train = pdf[pdf["_role"] == 0]
     ev = pdf[pdf["_role"] == 1]
     out = ev[KEY + ["_mult", "_cand", "_fit"]].copy()
     if len(ev) == 0:
         return out.assign(score=[], margin=[])
-    Xt = train[cols].to_numpy(float)
-    Xe = ev[cols].to_numpy(float)
-    yt = train[LABEL].to_numpy(int)
-    mt = train["_mult"].to_numpy(float)
-    if method.scale and len(train):
-        mu = np.average(Xt, axis=0, weights=mt)
-        sd = np.sqrt(np.average((Xt - mu) ** 2, axis=0, weights=mt))
-        sd = np.where(sd > 0, sd, 1.0)
-        Xt, Xe = (Xt - mu) / sd, (Xe - mu) / sd
-    margin = np.full(len(ev), np.nan)
-    if len(train) == 0:
-        score = np.full(len(ev), np.nan)
-    elif method.kind == "knn":
-        score = _knn_scores(Xt, yt, mt, Xe, int(params.get("k", 5)), str(params.get("weights", "uniform")))
-    elif method.kind == "linear":
-        target = train[method.target].to_numpy(float)
-        A = np.hstack([Xt, np.ones((len(Xt), 1))])
-        beta = _least_squares(A, target, mt)
-        score = np.hstack([Xe, np.ones((len(Xe), 1))]) @ beta
-    else:
-        if method.kind == "rbf_svm":
-            g = float(params.get("gamma", 1.0))
-            Xt = _random_features(Xt, g, method.n_random_features, method.seed)
-            Xe = _random_features(Xe, g, method.n_random_features, method.seed)
-        A = np.hstack([Xt, np.ones((len(Xt), 1))])
-        w = _class_weights(yt, mt, method.weights)
-        C = float(params.get("C", 1.0))
-        if method.kind == "logistic":
-            beta = _newton(A, yt.astype(float), w, C, "logistic")
-            margin = np.hstack([Xe, np.ones((len(Xe), 1))]) @ beta
-            score = 1.0 / (1.0 + np.exp(-margin))
-        else:
-            beta = _newton(A, np.where(yt == 1, 1.0, -1.0), w, C, "squared_hinge")
-            margin = np.hstack([Xe, np.ones((len(Xe), 1))]) @ beta
-            score = margin
+    target = train[method.target].to_numpy(float) if method.kind == "linear" else None
+    score, margin = _fit(
+        train[cols].to_numpy(float),
+        train[LABEL].to_numpy(int),
+        train["_mult"].to_numpy(float),
+        ev[cols].to_numpy(float),
+        method,
+        params,
+        target,
+    )
     return out.assign(score=score, margin=margin)
 
 
