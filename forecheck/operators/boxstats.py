@@ -13,7 +13,7 @@ of rows. Duplicate rows count through the histogram counts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 BOX_COLUMNS = ["n", "q1", "median", "q3", "whisker_lo", "whisker_hi", "n_outliers"]
@@ -51,18 +51,34 @@ def quartile_fences(hist: DataFrame, group_cols: list[str], with_mean: bool = Fa
 
 def box_stats(df: DataFrame, group_cols: list[str], value: str, mean_name: str | None = None) -> DataFrame:
     """One row per group present: n, q1, median, q3, whisker_lo, whisker_hi,
-    n_outliers (and ``mean_name`` = the mean of the value, if given)."""
+    n_outliers (and ``mean_name`` = the mean of the value, if given).
+
+    The histogram is built once; quartiles come from a window over each
+    group's histogram rows, and the final aggregate reuses that window's
+    partitioning, so the input is read and shuffled once."""
     hist = value_histogram(df, group_cols, value)
-    fences = quartile_fences(hist, group_cols, with_mean=mean_name is not None)
-    j = hist.join(fences, group_cols, "inner")
-    inside_lo = F.when(F.col("_v") >= F.col("lo_fence"), F.col("_v"))
-    inside_hi = F.when(F.col("_v") <= F.col("hi_fence"), F.col("_v"))
-    outside = (F.col("_v") < F.col("lo_fence")) | (F.col("_v") > F.col("hi_fence"))
-    out = j.groupBy(*group_cols, "n", "q1", "median", "q3", *(["_mean"] if mean_name else [])).agg(
-        F.min(inside_lo).alias("_lo"),
-        F.max(inside_hi).alias("_hi"),
-        F.sum(F.when(outside, F.col("_c")).otherwise(F.lit(0))).alias("n_outliers"),
+    w = Window.partitionBy(*group_cols)
+    q = hist.withColumns(
+        {
+            "_q": F.expr("percentile(_v, array(0.25D, 0.5D, 0.75D), _c)").over(w),
+        }
     )
+    q1, q3 = F.col("_q")[0], F.col("_q")[2]
+    lo = q1 - 1.5 * (q3 - q1)
+    hi = q3 + 1.5 * (q3 - q1)
+    outside = (F.col("_v") < lo) | (F.col("_v") > hi)
+    aggs = [
+        F.sum("_c").alias("n"),
+        F.first(q1).alias("q1"),
+        F.first(F.col("_q")[1]).alias("median"),
+        F.first(q3).alias("q3"),
+        F.min(F.when(F.col("_v") >= lo, F.col("_v"))).alias("_lo"),
+        F.max(F.when(F.col("_v") <= hi, F.col("_v"))).alias("_hi"),
+        F.sum(F.when(outside, F.col("_c")).otherwise(F.lit(0))).alias("n_outliers"),
+    ]
+    if mean_name:
+        aggs.append((F.sum(F.col("_v") * F.col("_c")) / F.sum("_c")).alias("_mean"))
+    out = q.groupBy(*group_cols).agg(*aggs)
     cols = [
         *group_cols,
         F.col("n").cast("bigint").alias("n"),

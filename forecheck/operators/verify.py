@@ -156,5 +156,23 @@ def verification_table(
     o = align_observations(obs, settings)
     if settings.subset and settings.time_adjust:
         o = o.filter(F.year("ept").isin(list(settings.years)))
+    return _finish_join(sel, o, dst, settings, extra)
+
+
+def observation_text_prefilter(raw: DataFrame, settings: VerificationSettings) -> DataFrame:
+    """Text-range filter on the raw observation feed that keeps every row whose
+    shifted time can fall in a listed year; Parquet evaluates it from column
+    statistics. The exact year filter follows on parsed, shifted values."""
+    if not (settings.subset and settings.time_adjust and 0 <= settings.obs_offset_hours <= 23):
+        return raw
+    h = settings.obs_offset_hours
+    cond = None
+    for y in sorted(set(settings.years)):
+        c = (F.col("ept") >= F.lit(f"{y:04d}-01-01 {h:02d}:00:00")) & (F.col("ept") < F.lit(f"{y + 1:04d}-01-01 {h:02d}:00:00"))
+        cond = c if cond is None else cond | c
+    return raw.filter(cond)
+
+
+def _finish_join(sel: DataFrame, o: DataFrame, dst: DstPeriods, settings: VerificationSettings, extra: list[str]) -> DataFrame:
     joined = finish(match_observations(sel, o), dst, settings)
     return joined.select(*VERIFICATION_COLUMNS, *extra)

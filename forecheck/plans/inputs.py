@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forecheck.operators.verify import prefilter_forecast_text, verification_table
+from forecheck.operators.verify import observation_text_prefilter, prefilter_forecast_text, verification_table
 from forecheck.settings import DEFAULT_VERIFICATION, VerificationSettings
 from forecheck.sources.feeds import check_forecasts, check_observations, read_table
 
@@ -17,8 +17,12 @@ def forecasts(spark: SparkSession, data_dir: str, settings: VerificationSettings
     return check_forecasts(raw)[0]
 
 
-def observations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return check_observations(read_table(spark, data_dir, "obs_hourly"))[0]
+def observations(spark: SparkSession, data_dir: str, settings: VerificationSettings | None = None) -> DataFrame:
+    """Typed observations; with settings, only rows those settings can match."""
+    raw = read_table(spark, data_dir, "obs_hourly")
+    if settings is not None:
+        raw = observation_text_prefilter(raw, settings)
+    return check_observations(raw)[0]
 
 
 def dst_periods(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +38,7 @@ def verified(
     """The verification table (optionally with forecast changes)."""
     return verification_table(
         forecasts(spark, data_dir, settings),
-        observations(spark, data_dir),
+        observations(spark, data_dir, settings),
         dst_periods(spark, data_dir),
         settings,
         changes=changes,
