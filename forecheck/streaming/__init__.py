@@ -1,0 +1,2 @@
+"""No streaming jobs: both feeds arrive as static batch tables, and revised
+forecasts are settled in batch by the latest-release choice."""
