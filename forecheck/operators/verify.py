@@ -37,6 +37,8 @@ def prefilter_forecast_text(raw: DataFrame, settings: VerificationSettings) -> D
     """Cheap filters on the raw feed that Parquet can evaluate from statistics:
     the listed horizons and a text range per listed year. The exact checks
     follow on parsed values."""
+    if settings.stations is not None:
+        raw = raw.filter(F.col("stationcode").isin(list(settings.stations)))
     if not settings.time_adjust:
         return raw
     return raw.filter(F.col("daysahead").isin(list(settings.horizons)) & raw_year_text_ranges("ept", settings.years))
@@ -163,6 +165,8 @@ def observation_text_prefilter(raw: DataFrame, settings: VerificationSettings) -
     """Text-range filter on the raw observation feed that keeps every row whose
     shifted time can fall in a listed year; Parquet evaluates it from column
     statistics. The exact year filter follows on parsed, shifted values."""
+    if settings.stations is not None:
+        raw = raw.filter(F.col("stationcode").isin(list(settings.stations)))
     if not (settings.subset and settings.time_adjust and 0 <= settings.obs_offset_hours <= 23):
         return raw
     h = settings.obs_offset_hours

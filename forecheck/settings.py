@@ -45,6 +45,7 @@ class VerificationSettings:
     obs_offset_hours: hours to subtract from every observation time.
     subset: apply the year filter again after the shift.
     max_lag: number of row differences computed by the change operators.
+    stations: restrict the work to these station codes (None = all).
     """
 
     years: tuple[int, ...] = (2018, 2019)
@@ -56,6 +57,7 @@ class VerificationSettings:
     obs_offset_hours: int = 6
     subset: bool = True
     max_lag: int = 9
+    stations: tuple[str, ...] | None = None
 
 
 @dataclass(frozen=True)

@@ -37,6 +37,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def read_feed_files(spark: SparkSession, paths: list[str], fmt: str = "csv") -> DataFrame:
+    """Read raw feed files (for example one CSV per station, with a header).
+    Every column is read as text and typed later by name, since the column
+    order of such files is not fixed; blank-header index columns are dropped."""
+    if fmt == "csv":
+        df = spark.read.option("header", True).option("inferSchema", False).csv(paths)
+    else:
+        df = spark.read.format(fmt).load(paths)
+    return drop_unnamed(df)
+
+
 def drop_unnamed(df: DataFrame) -> DataFrame:
     """Drop index columns written without a header (``Unnamed: 0`` or ``_c0``)."""
     keep = [c for c in df.columns if not _UNNAMED.match(c)]
