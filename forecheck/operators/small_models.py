@@ -276,37 +276,47 @@ def fits_frame(rows: DataFrame, folds: int | None, final: bool) -> DataFrame:
     return x.withColumns({"_fit": F.col("_p.fit"), "_role": F.col("_p.role")}).drop("_p")
 
 
-def with_candidates(rows: DataFrame, candidates: list[dict] | DataFrame) -> DataFrame:
-    """Attach parameter candidates: a literal grid (same for every station) or
-    a table ``(stationcode, _cand, _params)`` of per-station candidates."""
-    if isinstance(candidates, DataFrame):
-        return rows.join(candidates, "stationcode", "inner")
-    arr = F.array(
-        *[
-            F.struct(F.lit(i).alias("c"), F.create_map(*[x for k, v in c.items() for x in (F.lit(k), F.lit(str(v)))]).alias("p"))
-            if c
-            else F.struct(F.lit(i).alias("c"), F.create_map().cast("map<string,string>").alias("p"))
-            for i, c in enumerate(candidates)
-        ]
+def _candidate_table(candidates: DataFrame) -> DataFrame:
+    """Per-station candidates ``(stationcode, _cand, _params)`` as one row per
+    station holding the list of its candidates."""
+    return candidates.groupBy("stationcode").agg(
+        F.collect_list(F.struct(F.col("_cand").alias("c"), F.col("_params").alias("p"))).alias("_cands")
     )
-    x = rows.withColumn("_c", F.explode(arr))
-    return x.withColumns({"_cand": F.col("_c.c"), "_params": F.col("_c.p")}).drop("_c")
 
 
 def run(rows: DataFrame, method: Method, features: list[str], candidates, folds: int | None, final: bool) -> DataFrame:
     """Scored eval rows of every (station, candidate, fit), one row per
-    distinct eval row with its multiplicity."""
+    distinct eval row with its multiplicity.
+
+    Rows are copied once per fit (folds, plus the final fit), not per
+    candidate: each (station, fit) group loops over the candidates, which are
+    either a literal grid shared by all stations or a table of per-station
+    candidates ``(stationcode, _cand, _params)``."""
     cols = [*KEY, "is_test", "fold", *features] + ([method.target] if method.target not in (*KEY, *features) else [])
-    x = with_candidates(fits_frame(compress(rows.select(*cols)), folds, final), candidates)
-    keep = [*KEY, *features, "_mult", "_cand", "_fit", "_role", "_params"]
+    x = fits_frame(compress(rows.select(*cols)), folds, final)
+    keep = [*KEY, *features, "_mult", "_fit", "_role"]
     if method.target not in keep:
         keep.append(method.target)
+    grid: list[tuple[int, dict]] | None = None
+    if isinstance(candidates, DataFrame):
+        x = x.join(_candidate_table(candidates), "stationcode", "inner")
+        keep.append("_cands")
+    else:
+        grid = [(i, {k: str(v) for k, v in c.items()}) for i, c in enumerate(candidates)]
     x = x.select(*keep)
 
     def fn(pdf: pd.DataFrame) -> pd.DataFrame:
-        return fit_and_score(pdf, method, features)
-
-    return x.groupBy("stationcode", "_cand", "_fit").applyInPandas(fn, SCORED_SCHEMA)
+        if grid is not None:
+            cands = grid
+        else:
+            cands = [(int(c["c"]), dict(c["p"]) if not isinstance(c["p"], dict) else c["p"]) for c in pdf["_cands"].iloc[0]]
+        parts = []
+        for cid, params in cands:
+            part = pdf.assign(_cand=cid, _params=[params] * len(pdf))
+            parts.append(fit_and_score(part, method, features))
+        return pd.concat(parts, ignore_index=True)
+
+    return x.groupBy("stationcode", "_fit").applyInPandas(fn, SCORED_SCHEMA)
 
 
 def expand(scored: DataFrame) -> DataFrame:
