@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the diagnostic jobs return."""
+"""Check SQL (DuckDB dialect) stating what the diagnostic jobs return."""
 
 from __future__ import annotations
 

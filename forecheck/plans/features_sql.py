@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the feature table and the designs."""
+"""Check SQL (DuckDB dialect) for the feature table and the designs."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the threshold metrics of the humidity score."""
+"""Check SQL (DuckDB dialect) for the threshold metrics of the humidity score."""
 
 from __future__ import annotations
 

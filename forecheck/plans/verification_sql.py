@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the verification jobs return.
+"""Check SQL (DuckDB dialect) stating what the verification jobs return.
 
 Tests run these statements over the same Parquet tables, registered as views
 under their table names, and compare the results with the Spark jobs. They are

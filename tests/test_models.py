@@ -58,7 +58,7 @@ def test_knn_matches_brute_force():
         assert got[i] == pytest.approx(yt[order].mean())
 
 
-def test_logistic_matches_newton_reference():
+def test_logistic_gradient_vanishes_at_the_fit():
     rng = np.random.default_rng(2)
     X = np.hstack([rng.normal(size=(200, 3)), np.ones((200, 1))])
     y = (X[:, 0] + rng.normal(size=200) > 0).astype(float)
