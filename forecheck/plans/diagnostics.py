@@ -231,3 +231,27 @@ def extreme_hours_export(spark: SparkSession, data_dir: str) -> DataFrame:
     write_partitions(paired, f"{output_root(spark)}/forecheck/extreme_hours", ("stationcode", "cohort"))
     day = v.groupBy(*daily_op.DAY).agg(round_half_even(F.avg("abs_err"), 2).alias("day_mae"))
     return hours.join(day, daily_op.DAY, "inner").select("cohort", *SH, "anchor_ept", "date", "day_mae")
+
+
+def station_error_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per listed station: its reference data (name with surrounding spaces
+    removed, location, elevation) and the error of its day-ahead forecasts:
+    scored rows, MAE, RMSE, bias and share of misses of 5 °F or more. A
+    station without scored rows gets n_scored 0 and NULL statistics."""
+    stations = read_table(spark, data_dir, "station_ref").select(
+        "stationcode", F.trim("station_name").alias("station_name"), "latitude", "longitude", "elevation_ft"
+    )
+    v = inputs.verified(spark, data_dir).filter((F.col("daysahead") == 1) & F.col("abs_err").isNotNull())
+    g = v.groupBy("stationcode").agg(
+        F.count(F.lit(1)).alias("n_scored"),
+        F.avg("abs_err").alias("mae"),
+        F.sqrt(F.avg(F.col("err") * F.col("err"))).alias("rmse"),
+        F.avg("err").alias("bias"),
+        F.avg((F.col("abs_err") >= 5).cast("double")).alias("bad_share"),
+    )
+    out = stations.join(g, "stationcode", "left")
+    return out.select(
+        "stationcode", "station_name", "latitude", "longitude", "elevation_ft",
+        F.coalesce(F.col("n_scored"), F.lit(0)).cast("bigint").alias("n_scored"),
+        "mae", "rmse", "bias", "bad_share",
+    )

@@ -241,3 +241,13 @@ SELECT c.cohort, p.* FROM cdays c JOIN prof p USING (stationcode, daysahead, dat
 COHORT_WEATHER_SQL = f"""WITH {_extreme_days_ctes(VERIFIED_CTES)},
 dw AS ({_DAILY_WEATHER_SELECT})
 SELECT c.cohort, dw.* FROM cdays c JOIN dw USING (stationcode, daysahead, date)"""
+
+STATION_ERROR_SUMMARY_SQL = f"""WITH {VERIFIED_CTES},
+g AS (
+  SELECT stationcode, count(*) AS n_scored, avg(abs_err) AS mae, sqrt(avg(err * err)) AS rmse, avg(err) AS bias,
+         avg(CASE WHEN abs_err >= 5 THEN 1.0 ELSE 0.0 END) AS bad_share
+  FROM verified WHERE daysahead = 1 AND abs_err IS NOT NULL GROUP BY stationcode
+)
+SELECT s.stationcode, trim(s.station_name) AS station_name, s.latitude, s.longitude, s.elevation_ft,
+       CAST(coalesce(g.n_scored, 0) AS BIGINT) AS n_scored, g.mae, g.rmse, g.bias, g.bad_share
+FROM station_ref s LEFT JOIN g USING (stationcode)"""
