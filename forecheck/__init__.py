@@ -14,4 +14,13 @@ Every operator keys its groups, windows and joins by ``stationcode`` so one plan
 covers all stations at once.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
+# Grouped jobs run functions of this package inside Python workers; pickling
+# the package by value ships them with each task, so executors need no
+# separate install of it.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __all__ = ["settings"]

@@ -22,16 +22,9 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-import forecheck
-
-# Functions of this package run inside Python workers; pickling the package by
-# value ships them with each task, so executors need no separate install.
-cloudpickle.register_pickle_by_value(forecheck)
-
 KEY = ["stationcode", "ept", "fcst_quality", "abs_err"]
 LABEL = "fcst_quality"
 
