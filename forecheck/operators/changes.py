@@ -20,9 +20,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Largest number of rows in one observation block (a block is a run of rows
-# with equal station, hour and temperature; rec_ids are unique, so a range of
-# this many ids holds at most this many rows).
+# Largest number of rows in one observation block. A larger day is cut into
+# runs of equal hour and temperature and ranges of this many rec_ids (rec_ids
+# are unique, so such a range holds at most this many rows).
 OBS_BLOCK_ROWS = 1 << 16
 
 
@@ -111,12 +111,23 @@ def observed_changes(obs: DataFrame, max_lag: int = 9) -> DataFrame:
     clock) and ``temp``. Rows are ordered by time, then temperature with NULL
     first; rows equal in both are interchangeable, and ``rec_id`` fixes one
     order among them.
+
+    Blocks are whole station-days. A day holding more than
+    ``OBS_BLOCK_ROWS`` rows (a pile of copies) is cut further into runs of
+    equal hour and temperature and ranges of ``rec_id``, so no block exceeds
+    that size; the day sizes come from a partial aggregate joined back.
     """
     order = [F.col("ept").asc(), F.col("temp").asc_nulls_first(), F.col("rec_id").asc()]
+    day = F.to_date("ept")
+    sizes = obs.groupBy(F.col("stationcode").alias("_st"), day.alias("_day")).agg(F.count(F.lit(1)).alias("_day_rows"))
+    d = obs.join(sizes, (F.col("stationcode") == F.col("_st")) & (day == F.col("_day")), "inner").drop("_st")
+    hot = F.col("_day_rows") > OBS_BLOCK_ROWS
     blocks = [
         F.col("stationcode"),
-        F.col("ept"),
-        F.col("temp"),
-        F.floor(F.col("rec_id") / OBS_BLOCK_ROWS),
+        F.col("_day"),
+        F.when(hot, F.col("ept")),
+        F.when(hot, F.col("temp")),
+        F.when(hot, F.floor(F.col("rec_id") / OBS_BLOCK_ROWS)),
     ]
-    return blocked_lag_changes(obs, "temp", ["stationcode"], order, blocks, max_lag, "a_dif")
+    out = blocked_lag_changes(d, "temp", ["stationcode"], order, blocks, max_lag, "a_dif")
+    return out.drop("_day", "_day_rows")

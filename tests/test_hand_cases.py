@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from forecheck.functions.numeric import round_half_even
 from forecheck.operators import curves
 from forecheck.operators.boxstats import box_stats
+from forecheck.operators import changes as changes_module
 from forecheck.operators.changes import add_forecast_changes, observed_changes
 from forecheck.operators.trends import fit_lines, pair_density
 from forecheck.operators.verify import verification_table
@@ -156,7 +157,10 @@ def test_changes_same_day_and_across_days(spark):
     assert np.isnan(h1[0]) and h1[1:] == [-2, -1, -4]
 
 
-def test_observed_changes_match_a_plain_window(spark):
+@pytest.mark.parametrize("block_rows", [1 << 16, 4])
+def test_observed_changes_match_a_plain_window(spark, monkeypatch, block_rows):
+    # a small block size sends the days with copies through the split path
+    monkeypatch.setattr(changes_module, "OBS_BLOCK_ROWS", block_rows)
     rng = np.random.default_rng(3)
     rows, rid = [], 0
     for st in ("A", "B"):
