@@ -66,3 +66,9 @@ def attach_daily(v: DataFrame, aggs: dict[str, Column]) -> DataFrame:
     """Join per-day aggregates onto every hourly row of the day."""
     days = v.groupBy(*DAY).agg(*[a.alias(n) for n, a in aggs.items()])
     return v.join(days, DAY, "left")
+
+
+def distinct_days(v: DataFrame) -> DataFrame:
+    """One row per station, horizon and day with the day's forecast range and
+    mean absolute error (the daily points behind the range diagnostics)."""
+    return v.groupBy(*DAY).agg(daily_range().alias("daily_f_range"), F.avg("abs_err").alias("daily_abs_err"))

@@ -77,6 +77,13 @@ def latest_release(fc: DataFrame) -> DataFrame:
     return best.select(*KEY, "rls_hr", *[F.col(f"_best.{c}").alias(c) for c in payload])
 
 
+def after_hour(df: DataFrame, hour: int = 10) -> DataFrame:
+    """Rows strictly after the given hour of the day. Horizon 0 only covers
+    the later hours of its day, so comparing horizons on equal terms keeps
+    these hours for every horizon."""
+    return df.filter(F.col("hour") > hour)
+
+
 def add_calendar(df: DataFrame) -> DataFrame:
     return df.withColumns(
         {

@@ -179,3 +179,16 @@ def test_observed_changes_match_a_plain_window(spark, monkeypatch, block_rows):
         exp.index = pdf.rec_id
         a, e = got[f"a_dif{k}"], exp.sort_index()
         assert ((a.isna() & e.isna()) | (a == e)).all(), k
+
+
+def test_distinct_days_and_after_hour(spark):
+    from forecheck.operators.daily import distinct_days
+    from forecheck.operators.verify import after_hour
+
+    rows = [("A", 1, dt.date(2019, 6, 1), h, t, e) for h, t, e in ((9, 1.0, 2.0), (11, None, 4.0), (12, 4.0, 6.0))]
+    rows += [("A", 1, dt.date(2019, 6, 2), 11, 3.0, 1.0), ("A", 1, dt.date(2019, 6, 2), 12, 7.0, None)]
+    df = spark.createDataFrame(rows, "stationcode string, daysahead int, date date, hour int, temp_fcst double, abs_err double")
+    d = {r["date"]: r for r in distinct_days(df).collect()}
+    assert d[dt.date(2019, 6, 1)]["daily_f_range"] is None and d[dt.date(2019, 6, 1)]["daily_abs_err"] == 4.0
+    assert d[dt.date(2019, 6, 2)]["daily_f_range"] == 4.0 and d[dt.date(2019, 6, 2)]["daily_abs_err"] == 1.0
+    assert sorted(r["hour"] for r in after_hour(df).collect()) == [11, 11, 12, 12]
