@@ -8,13 +8,13 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecheck.functions.numeric import ratio
 from forecheck.operators import curves
 from forecheck.operators import sampling
 from forecheck.operators.oversample import smote as smote_op
 from forecheck.plans import features as ft
 from forecheck.plans import models as md
 from forecheck.plans import trees
+from forecheck.session import cut_lineage
 from forecheck.settings import DEFAULT_FEATURES
 from forecheck.sources.sinks import output_root, write_partitions
 
@@ -79,26 +79,30 @@ def compare_models(spark: SparkSession, data_dir: str, methods: tuple[str, ...]
     the scorecards (the linear error model reports its MAE instead of curve
     metrics). Each family's scored test rows are materialised before their
     metrics, so its elapsed time covers the fitting."""
-    bal = ft.class_balance(spark, data_dir).select("stationcode", "null_acc")
+    with ft.shared_split():
+        return _compare(spark, data_dir, methods)
+
+
+def _compare(spark: SparkSession, data_dir: str, methods: tuple[str, ...] | None) -> DataFrame:
+    bal = cut_lineage(ft.class_balance(spark, data_dir).select("stationcode", "null_acc"))
     cards = []
     t0 = time.time()
-    lin = md._linear_with_error(spark, data_dir).withColumn(
-        "prediction", (F.col("score") >= md.BAD_ERROR).cast("int")
-    ).cache()
-    lin.count()
+    lin = cut_lineage(
+        md._linear_with_error(spark, data_dir).withColumn("prediction", (F.col("score") >= md.BAD_ERROR).cast("int"))
+    )
     mae = lin.groupBy(*S).agg(F.avg(F.abs(F.col("abs_err") - F.col("score"))).alias("mae"))
     cards.append(scorecard_rows(lin, "linear", time.time() - t0, bal, mae))
     for name, fn in FAMILIES.items():
         if methods is not None and name not in methods:
             continue
         t0 = time.time()
-        scored = fn(spark, data_dir).cache()
-        scored.count()
+        scored = cut_lineage(fn(spark, data_dir))
         cards.append(scorecard_rows(scored, name, time.time() - t0, bal))
     out = cards[0]
     for c in cards[1:]:
         out = out.unionByName(c, allowMissingColumns=True)
-    return out.select(*SCORECARD_COLUMNS)
+    # the scorecard is small; materialise it before the shared inputs are released
+    return cut_lineage(out.select(*SCORECARD_COLUMNS))
 
 
 def store_scorecard(
@@ -118,5 +122,3 @@ def store_scorecard(
     write_partitions(tagged, f"{output_root(spark)}/forecheck/scorecard", ("station",))
     return tagged
 
-
-del ratio

@@ -3,6 +3,8 @@ training-fitted transformations."""
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from forecheck.functions.numeric import ratio
 from forecheck.operators import features as feat
 from forecheck.operators import sampling
 from forecheck.plans import inputs
+from forecheck.session import cut_lineage
 from forecheck.settings import DEFAULT_FEATURES
 
 S = ["stationcode"]
@@ -65,10 +68,38 @@ def hour_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
 SPLIT_COLUMNS = ("is_test", "fold")
 
 
+_shared: dict[tuple[int, str], DataFrame] = {}
+_scopes = [0]
+
+
+@contextmanager
+def shared_split():
+    """Inside this block the split model rows of a table folder are built once
+    and materialised (shared checkpoint folder, else persisted), so several
+    model jobs over the same folder reuse them instead of rebuilding the
+    verification and feature tables."""
+    _scopes[0] += 1
+    try:
+        yield
+    finally:
+        _scopes[0] -= 1
+        if _scopes[0] == 0:
+            for df in _shared.values():
+                df.unpersist()
+            _shared.clear()
+
+
 def split_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model rows with ``is_test`` and ``fold`` (seed 1, 20 % test, 5 folds)."""
+    key = (id(spark), data_dir)
+    if _scopes[0] and key in _shared:
+        return _shared[key]
     base = feat.split_base(model_rows(spark, data_dir))
-    return sampling.assign_split(base, S, test_share=TEST_SHARE, seed=SEED, folds=FOLDS)
+    rows = sampling.assign_split(base, S, test_share=TEST_SHARE, seed=SEED, folds=FOLDS)
+    if _scopes[0]:
+        rows = cut_lineage(rows)
+        _shared[key] = rows
+    return rows
 
 
 def split_tree(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,13 +32,16 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` reliably: a checkpoint in the shared checkpoint folder
+    """Materialise ``df`` now: a checkpoint in the shared checkpoint folder
     when one is configured (it survives the loss of executors), else a
-    persisted copy that Spark can recompute from its lineage."""
+    persisted copy (computed at once; Spark recomputes lost blocks from the
+    lineage)."""
     d = checkpoint_dir(df.sparkSession)
     if d:
         sc = df.sparkSession.sparkContext
         if not sc.getCheckpointDir():
             sc.setCheckpointDir(d)
         return df.checkpoint(eager=True)
-    return df.persist()
+    kept = df.persist()
+    kept.count()
+    return kept
