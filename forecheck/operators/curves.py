@@ -178,3 +178,34 @@ def pr_operating_point(best: DataFrame, group_cols: list[str]) -> DataFrame:
         ratio(F.col("tp"), F.col("tp") + F.col("fp")).alias("precision"),
         ratio(F.col("tp"), F.col("P")).alias("recall"),
     )
+
+
+def reliability(scored: DataFrame, group_cols: list[str], bins: int = 10) -> DataFrame:
+    """Observed positive share by equal-width bins of a probability score.
+
+    Bin ``b`` holds scores in ``[b / bins, (b + 1) / bins)``; a score of
+    exactly 1 falls in the last bin. A well calibrated score has a positive
+    share close to the bin's mean score. Rows without a score are left out.
+    One partial aggregate per (group, bin), so the output is at most ``bins``
+    rows per group whatever the input size.
+    """
+    b = F.least(F.greatest(F.floor(F.col("score") * bins), F.lit(0)), F.lit(bins - 1)).cast("int")
+    g = (
+        scored.filter(F.col("score").isNotNull())
+        .groupBy(*group_cols, b.alias("bin"))
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.count_if(F.col("label") == 1).alias("n_bad"),
+            F.avg("score").alias("mean_score"),
+        )
+    )
+    return g.select(
+        *group_cols,
+        "bin",
+        (F.col("bin") / F.lit(float(bins))).alias("bin_low"),
+        ((F.col("bin") + 1) / F.lit(float(bins))).alias("bin_high"),
+        F.col("n").cast("bigint").alias("n"),
+        F.col("n_bad").cast("bigint").alias("n_bad"),
+        "mean_score",
+        ratio(F.col("n_bad"), F.col("n")).alias("bad_share"),
+    )

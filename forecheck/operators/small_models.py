@@ -277,14 +277,42 @@ def _candidate_table(candidates: DataFrame) -> DataFrame:
     )
 
 
-def run(rows: DataFrame, method: Method, features: list[str], candidates, folds: int | None, final: bool) -> DataFrame:
+# Rows to score per task for nearest neighbours: each block of rows to score
+# gets its own copy of the fit's training rows.
+KNN_BLOCK_ROWS = 4096
+
+
+def block_queries(x: DataFrame, block_rows: int) -> DataFrame:
+    """Add ``_block``: the rows to score of each (station, fit) are spread
+    over ``ceil(n / block_rows)`` blocks by a hash of their key, and every
+    training row is copied into each block of its (station, fit). Scoring a
+    row by its neighbours needs the training rows only, so a large station's
+    quadratic distance work runs in several tasks."""
+    n = x.filter(F.col("_role") == 1).groupBy("stationcode", "_fit").agg(F.count(F.lit(1)).alias("_n_eval"))
+    x = x.join(n, ["stationcode", "_fit"], "left")
+    nb = F.greatest(F.lit(1), F.ceil(F.coalesce(F.col("_n_eval"), F.lit(0)) / block_rows)).cast("int")
+    own = F.pmod(F.xxhash64(*KEY), nb).cast("int")
+    blocks = F.when(F.col("_role") == 1, F.array(own)).otherwise(F.sequence(F.lit(0), nb - 1))
+    return x.withColumn("_block", F.explode(blocks)).drop("_n_eval")
+
+
+def run(
+    rows: DataFrame,
+    method: Method,
+    features: list[str],
+    candidates,
+    folds: int | None,
+    final: bool,
+    block_rows: int = KNN_BLOCK_ROWS,
+) -> DataFrame:
     """Scored eval rows of every (station, candidate, fit), one row per
     distinct eval row with its multiplicity.
 
     Rows are copied once per fit (folds, plus the final fit), not per
     candidate: each (station, fit) group loops over the candidates, which are
     either a literal grid shared by all stations or a table of per-station
-    candidates ``(stationcode, _cand, _params)``."""
+    candidates ``(stationcode, _cand, _params)``. Nearest neighbours further
+    split the rows to score into blocks of ``block_rows``."""
     cols = [*KEY, "is_test", "fold", *features] + ([method.target] if method.target not in (*KEY, *features) else [])
     x = fits_frame(compress(rows.select(*cols)), folds, final)
     keep = [*KEY, *features, "_mult", "_fit", "_role"]
@@ -297,19 +325,26 @@ def run(rows: DataFrame, method: Method, features: list[str], candidates, folds:
     else:
         grid = [(i, {k: str(v) for k, v in c.items()}) for i, c in enumerate(candidates)]
     x = x.select(*keep)
+    groups = ["stationcode", "_fit"]
+    if method.kind == "knn":
+        x = block_queries(x, block_rows)
+        groups.append("_block")
 
     def fn(pdf: pd.DataFrame) -> pd.DataFrame:
         if grid is not None:
             cands = grid
         else:
             cands = [(int(c["c"]), dict(c["p"]) if not isinstance(c["p"], dict) else c["p"]) for c in pdf["_cands"].iloc[0]]
+        if method.kind == "knn":
+            # neighbour ties are broken by training-row order: make it the key order
+            pdf = pdf.sort_values(KEY, kind="mergesort", ignore_index=True)
         parts = []
         for cid, params in cands:
             part = pdf.assign(_cand=cid, _params=[params] * len(pdf))
             parts.append(fit_and_score(part, method, features))
         return pd.concat(parts, ignore_index=True)
 
-    return x.groupBy("stationcode", "_fit").applyInPandas(fn, SCORED_SCHEMA)
+    return x.groupBy(*groups).applyInPandas(fn, SCORED_SCHEMA)
 
 
 def expand(scored: DataFrame) -> DataFrame:

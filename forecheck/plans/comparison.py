@@ -83,12 +83,12 @@ def compare_models(spark: SparkSession, data_dir: str, methods: tuple[str, ...]
         return _compare(spark, data_dir, methods)
 
 
-def _compare(spark: SparkSession, data_dir: str, methods: tuple[str, ...] | None) -> DataFrame:
-    bal = cut_lineage(ft.class_balance(spark, data_dir).select("stationcode", "null_acc"))
+def _compare(spark: SparkSession, data_dir: str, methods: tuple[str, ...] | None, horizon: int = 1) -> DataFrame:
+    bal = cut_lineage(ft.class_balance(spark, data_dir, horizon).select("stationcode", "null_acc"))
     cards = []
     t0 = time.time()
     lin = cut_lineage(
-        md._linear_with_error(spark, data_dir).withColumn("prediction", (F.col("score") >= md.BAD_ERROR).cast("int"))
+        md._linear_with_error(spark, data_dir, horizon).withColumn("prediction", (F.col("score") >= md.BAD_ERROR).cast("int"))
     )
     mae = lin.groupBy(*S).agg(F.avg(F.abs(F.col("abs_err") - F.col("score"))).alias("mae"))
     cards.append(scorecard_rows(lin, "linear", time.time() - t0, bal, mae))
@@ -96,7 +96,7 @@ def _compare(spark: SparkSession, data_dir: str, methods: tuple[str, ...] | None
         if methods is not None and name not in methods:
             continue
         t0 = time.time()
-        scored = cut_lineage(fn(spark, data_dir))
+        scored = cut_lineage(fn(spark, data_dir) if horizon == 1 else fn(spark, data_dir, horizon=horizon))
         cards.append(scorecard_rows(scored, name, time.time() - t0, bal))
     out = cards[0]
     for c in cards[1:]:
@@ -105,6 +105,52 @@ def _compare(spark: SparkSession, data_dir: str, methods: tuple[str, ...] | None
     return cut_lineage(out.select(*SCORECARD_COLUMNS))
 
 
+# Families that can be fitted on any horizon's rows.
+HORIZON_FAMILIES = ("logistic", "complement_nb")
+
+
+def scorecard_by_horizon(spark: SparkSession, data_dir: str, horizons: tuple[int, ...] = (0, 1)) -> DataFrame:
+    """The scorecard of the linear error model, logistic regression and
+    complement naive Bayes fitted separately on same-day (horizon 0) and
+    day-ahead (horizon 1) rows, tagged with the horizon, to compare how
+    predictable bad forecasts are at each lead time."""
+    with ft.shared_split():
+        cards = [
+            _compare(spark, data_dir, HORIZON_FAMILIES, horizon=h).select(F.lit(h).alias("horizon"), *SCORECARD_COLUMNS)
+            for h in horizons
+        ]
+    out = cards[0]
+    for c in cards[1:]:
+        out = out.unionByName(c)
+    return out
+
+
+# Families whose score is a probability of a bad forecast.
+PROBABILITY_FAMILIES = {
+    "logistic": md.logistic_model,
+    "complement_nb": md.complement_nb_model,
+    "linear_svm": md.linear_svm_model,
+}
+
+
+def calibration_table(spark: SparkSession, data_dir: str, bins: int = 10) -> DataFrame:
+    """Per station and method, the observed share of bad forecasts among test
+    rows in each tenth of predicted probability, beside the bin's mean
+    predicted probability. Checks whether a score near 0.7 means a bad
+    forecast about 70 % of the time, which the best-threshold choice and the
+    calibrated SVM scores rely on."""
+    with ft.shared_split():
+        parts = []
+        for name, fn in PROBABILITY_FAMILIES.items():
+            scored = cut_lineage(fn(spark, data_dir))
+            parts.append(scored.select("stationcode", F.lit(name).alias("method"), F.col("fcst_quality").alias("label"), "score"))
+        stacked = parts[0]
+        for p in parts[1:]:
+            stacked = stacked.unionByName(p)
+        # small (bins rows per station and method); materialise before the shared inputs are released
+        return cut_lineage(curves.reliability(stacked, ["stationcode", "method"], bins))
+
+
 def store_scorecard(
     spark: SparkSession,
     data_dir: str,

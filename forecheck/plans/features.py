@@ -31,9 +31,10 @@ def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return features(spark, data_dir)
 
 
-def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Share of bad day-ahead forecasts and majority-class accuracy per station."""
-    f = features(spark, data_dir).filter(F.col("daysahead") == 1)
+def class_balance(spark: SparkSession, data_dir: str, horizon: int = 1) -> DataFrame:
+    """Share of bad forecasts (day-ahead unless another horizon is named) and
+    majority-class accuracy per station."""
+    f = features(spark, data_dir).filter(F.col("daysahead") == horizon)
     g = f.groupBy(*S).agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("fcst_quality") == 1).alias("n_bad"))
     n, bad = F.col("n"), F.col("n_bad")
     return g.select(
@@ -46,8 +47,8 @@ def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def model_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feat.model_rows(features(spark, data_dir))
+def model_rows(spark: SparkSession, data_dir: str, horizon: int = 1) -> DataFrame:
+    return feat.model_rows(features(spark, data_dir), horizon=horizon)
 
 
 def tree_design(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +69,7 @@ def hour_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
 SPLIT_COLUMNS = ("is_test", "fold")
 
 
-_shared: dict[tuple[int, str], DataFrame] = {}
+_shared: dict[tuple[int, str, int], DataFrame] = {}
 _scopes = [0]
 
 
@@ -89,12 +90,13 @@ def shared_split():
             _shared.clear()
 
 
-def split_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Model rows with ``is_test`` and ``fold`` (seed 1, 20 % test, 5 folds)."""
-    key = (id(spark), data_dir)
+def split_rows(spark: SparkSession, data_dir: str, horizon: int = 1) -> DataFrame:
+    """Model rows of one horizon (day-ahead by default) with ``is_test`` and
+    ``fold`` (seed 1, 20 % test, 5 folds)."""
+    key = (id(spark), data_dir, horizon)
     if _scopes[0] and key in _shared:
         return _shared[key]
-    base = feat.split_base(model_rows(spark, data_dir))
+    base = feat.split_base(model_rows(spark, data_dir, horizon))
     rows = sampling.assign_split(base, S, test_share=TEST_SHARE, seed=SEED, folds=FOLDS)
     if _scopes[0]:
         rows = cut_lineage(rows)
@@ -102,14 +104,14 @@ def split_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows
 
 
-def split_tree(spark: SparkSession, data_dir: str) -> DataFrame:
+def split_tree(spark: SparkSession, data_dir: str, horizon: int = 1) -> DataFrame:
     """Tree design rows with ``is_test`` and ``fold``."""
-    return feat.tree_design(split_rows(spark, data_dir), keep=("abs_err", *SPLIT_COLUMNS))
+    return feat.tree_design(split_rows(spark, data_dir, horizon), keep=("abs_err", *SPLIT_COLUMNS))
 
 
-def split_onehot(spark: SparkSession, data_dir: str) -> DataFrame:
+def split_onehot(spark: SparkSession, data_dir: str, horizon: int = 1) -> DataFrame:
     """Indicator design rows with ``is_test`` and ``fold`` (same membership)."""
-    return feat.onehot_design(split_rows(spark, data_dir), keep=SPLIT_COLUMNS)
+    return feat.onehot_design(split_rows(spark, data_dir, horizon), keep=SPLIT_COLUMNS)
 
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:

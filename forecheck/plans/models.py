@@ -59,8 +59,8 @@ def linear_error_model(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _linear_with_error(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = split_onehot(spark, data_dir)
+def _linear_with_error(spark: SparkSession, data_dir: str, horizon: int = 1) -> DataFrame:
+    rows = split_onehot(spark, data_dir, horizon)
     return _final(sm.run(rows, LINEAR, _features(), [{}], folds=None, final=True))
 
 
@@ -85,9 +85,9 @@ def threshold_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
     return x.select(*S, "_x.actual", "_x.predicted", F.col("_x.n").cast("bigint").alias("n"))
 
 
-def logistic_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def logistic_model(spark: SparkSession, data_dir: str, horizon: int = 1) -> DataFrame:
     """Class-balanced L2 logistic regression (C = 1) on standardized terms."""
-    rows = split_onehot(spark, data_dir)
+    rows = split_onehot(spark, data_dir, horizon)
     s = _final(sm.run(rows, LOGISTIC, _features(), [{"C": 1.0}], folds=None, final=True))
     return s.select("stationcode", "ept", "fcst_quality", "score", (F.col("score") >= 0.5).cast("int").alias("prediction"))
 
@@ -186,11 +186,11 @@ def rbf_svm_model(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------ naive Bayes
 
 
-def complement_nb_model(spark: SparkSession, data_dir: str, alpha: float = 1.0) -> DataFrame:
+def complement_nb_model(spark: SparkSession, data_dir: str, alpha: float = 1.0, horizon: int = 1) -> DataFrame:
     """Complement naive Bayes on the unscaled indicator design: each class is
     described by the smoothed term shares of the *other* class; the class
     whose complement fits the row worst wins. All sums are one aggregate."""
-    rows = split_onehot(spark, data_dir)
+    rows = split_onehot(spark, data_dir, horizon)
     feats = _features()
     train = rows.filter(F.col("is_test") == 0)
     sums = train.groupBy("stationcode").agg(

@@ -192,3 +192,34 @@ def test_distinct_days_and_after_hour(spark):
     assert d[dt.date(2019, 6, 1)]["daily_f_range"] is None and d[dt.date(2019, 6, 1)]["daily_abs_err"] == 4.0
     assert d[dt.date(2019, 6, 2)]["daily_f_range"] == 4.0 and d[dt.date(2019, 6, 2)]["daily_abs_err"] == 1.0
     assert sorted(r["hour"] for r in after_hour(df).collect()) == [11, 11, 12, 12]
+
+
+def test_reliability_matches_brute_force(spark):
+    rng = np.random.default_rng(7)
+    n = 400
+    st = rng.choice(["A", "B"], n)
+    score = rng.random(n)
+    st[:5] = "A"
+    score[:5] = [0.0, 1.0, 0.1, 0.3, 0.9999]  # both ends and exact bin edges
+    label = (rng.random(n) < score).astype(int)
+    rows = [(str(a), int(b), float(c)) for a, b, c in zip(st, label, score)]
+    rows.append(("A", 1, None))  # no score: left out
+    df = spark.createDataFrame(rows, "stationcode string, label int, score double")
+    got = {(r["stationcode"], r["bin"]): r for r in curves.reliability(df, S, bins=10).collect()}
+    expected = {}
+    for a, b, c in rows:
+        if c is None:
+            continue
+        k = (a, min(int(np.floor(c * 10)), 9))
+        e = expected.setdefault(k, [0, 0, 0.0])
+        e[0] += 1
+        e[1] += b
+        e[2] += c
+    assert set(got) == set(expected)
+    for k, (cnt, bad, tot) in expected.items():
+        r = got[k]
+        assert (r["n"], r["n_bad"]) == (cnt, bad)
+        assert r["mean_score"] == pytest.approx(tot / cnt)
+        assert r["bad_share"] == pytest.approx(bad / cnt)
+        assert r["bin_low"] == pytest.approx(k[1] / 10)
+    assert got[("A", 9)]["n"] >= 2  # 1.0 joins the last bin

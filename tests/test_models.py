@@ -99,3 +99,42 @@ def test_real_models_and_smote_counts(spark):
     w = ft.class_weights(spark, d).toPandas().pivot(index="stationcode", columns="fcst_quality", values="n")
     for _, r in syn.iterrows():
         assert r["count"] == w.loc[r.stationcode, 0] - w.loc[r.stationcode, 1]
+
+
+def test_calibration_bins_cover_every_scored_test_row(spark):
+    d = data_dir("sf0.001")
+    cal = comparison.calibration_table(spark, d).toPandas()
+    assert set(cal.method) == set(comparison.PROBABILITY_FAMILIES)
+    assert cal.bin.between(0, 9).all() and (cal.n_bad <= cal.n).all()
+    assert ((cal.mean_score >= cal.bin_low - 1e-12) & (cal.mean_score <= cal.bin_high + 1e-12)).all()
+    for name, fn in comparison.PROBABILITY_FAMILIES.items():
+        s = fn(spark, d).toPandas()
+        s = s[s.score.notna()]
+        per = cal[cal.method == name].groupby("stationcode")[["n", "n_bad"]].sum()
+        want = s.groupby("stationcode").agg(n=("score", "size"), n_bad=("fcst_quality", "sum"))
+        assert per.sort_index().to_dict() == want.sort_index().astype("int64").to_dict()
+
+
+def test_scorecard_by_horizon_has_both_lead_times(spark):
+    d = data_dir("sf0.001")
+    card = comparison.scorecard_by_horizon(spark, d).toPandas()
+    assert set(card.horizon) == {0, 1}
+    assert set(card.method) == {"linear", *comparison.HORIZON_FAMILIES}
+    assert not card.duplicated(["horizon", "station", "method"]).any()
+    day_ahead = card[card.horizon == 1].set_index(["station", "method"]).sort_index()
+    same = comparison.compare_models(spark, d, methods=comparison.HORIZON_FAMILIES).toPandas()
+    same = same.set_index(["station", "method"]).sort_index()
+    assert np.allclose(day_ahead.acc.to_numpy(float), same.acc.to_numpy(float), equal_nan=True)
+
+
+def test_knn_blocks_of_rows_to_score_leave_scores_unchanged(spark):
+    rows = _planted(spark, n=300, seed=3)
+    grid = [{"k": 5, "weights": "uniform"}, {"k": 3, "weights": "distance"}]
+    keys = ["_fit", "_cand", "ept"]
+    small = sm.run(rows, models.KNN, ["a", "b"], grid, folds=5, final=True, block_rows=7).toPandas()
+    whole = sm.run(rows, models.KNN, ["a", "b"], grid, folds=5, final=True, block_rows=1 << 20).toPandas()
+    small = small.sort_values(keys, ignore_index=True)
+    whole = whole.sort_values(keys, ignore_index=True)
+    assert len(small) == len(whole) == 2 * (240 + 60)
+    assert (small[keys] == whole[keys]).all().all()
+    assert np.allclose(small.score.to_numpy(), whole.score.to_numpy())
