@@ -114,9 +114,15 @@ def match_observations(fc: DataFrame, obs: DataFrame) -> DataFrame:
     """
     fcols = [F.col(c).alias(f"{c}_fcst") for c in MEASUREMENT_COLUMNS]
     ocols = [F.col(c).alias(f"{c}_actual") for c in MEASUREMENT_COLUMNS]
-    f = fc.select(*[c for c in fc.columns if c not in MEASUREMENT_COLUMNS], *fcols)
-    o = obs.select("stationcode", "ept", *ocols)
     keys = ["stationcode", "ept"]
+    # Typed forecasts always carry a station and a time (the loaders set other
+    # rows aside). Stating it here gives both joins the same forecast plan, so
+    # the latest-release aggregate runs once and its shuffle is reused;
+    # otherwise only the inner join infers the non-null filter and the two
+    # plans differ.
+    f = fc.filter(F.col("stationcode").isNotNull() & F.col("ept").isNotNull())
+    f = f.select(*[c for c in fc.columns if c not in MEASUREMENT_COLUMNS], *fcols)
+    o = obs.select("stationcode", "ept", *ocols)
     matched = f.join(o, keys, "inner")
     unmatched = f.join(o.select(*keys).distinct(), keys, "left_anti")
     return matched.unionByName(unmatched, allowMissingColumns=True)

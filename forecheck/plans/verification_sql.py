@@ -36,14 +36,14 @@ FROM (
          CAST(daysahead AS INTEGER) AS daysahead, {", ".join(_MEAS)}
   FROM fcst_hourly
 ) t
-WHERE ept IS NOT NULL AND historydate IS NOT NULL AND daysahead BETWEEN 0 AND 7
+WHERE stationcode IS NOT NULL AND ept IS NOT NULL AND historydate IS NOT NULL AND daysahead BETWEEN 0 AND 7
 """
 
 # Typed observation rows that pass validation.
 TYPED_OBSERVATIONS_SQL = f"""
 SELECT stationcode, ept, {", ".join(_MEAS)}
 FROM (SELECT stationcode, {_parsed("ept")} AS ept, {", ".join(_MEAS)} FROM obs_hourly) t
-WHERE ept IS NOT NULL
+WHERE stationcode IS NOT NULL AND ept IS NOT NULL
 """
 
 

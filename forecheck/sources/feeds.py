@@ -54,10 +54,19 @@ def drop_unnamed(df: DataFrame) -> DataFrame:
     return df.select(*keep) if len(keep) != len(df.columns) else df
 
 
+def typed(df: DataFrame, name: str, type_name: str):
+    """Column ``name`` of ``df`` as ``type_name``; cast only when the stored
+    type differs, so equal plans built from the same feed stay equal and
+    Spark can reuse their shuffles."""
+    if dict(df.dtypes).get(name) == type_name:
+        return F.col(name)
+    return F.col(name).cast(type_name).alias(name)
+
+
 def _measurements(df: DataFrame) -> list:
     cols = []
     for c, t in MEASUREMENT_TYPES.items():
-        cols.append((F.col(c) if c in df.columns else F.lit(None)).cast(t).alias(c))
+        cols.append(typed(df, c, t) if c in df.columns else F.lit(None).cast(t).alias(c))
     return cols
 
 
@@ -70,8 +79,8 @@ def _split(checked: DataFrame, typed_cols: list, raw_cols: list) -> tuple[DataFr
 def check_forecasts(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Typed forecast rows and the quarantine ``(raw columns..., reason)``.
 
-    A row passes when both ``ept`` and ``historydate`` parse and ``daysahead``
-    lies in 0..7.
+    A row passes when it names a station, both ``ept`` and ``historydate``
+    parse and ``daysahead`` lies in 0..7.
     """
     raw = drop_unnamed(raw)
     ept = parse_feed_time(F.col("ept").cast("string"))
@@ -79,41 +88,46 @@ def check_forecasts(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     horizon = F.col("daysahead").cast("int")
     checked = raw.withColumns({"_ept": ept, "_hist": hist, "_h": horizon}).withColumn(
         "_reason",
-        F.when(F.col("_ept").isNull(), F.lit("ept is not a feed time"))
+        F.when(F.col("stationcode").isNull(), F.lit("stationcode is missing"))
+        .when(F.col("_ept").isNull(), F.lit("ept is not a feed time"))
         .when(F.col("_hist").isNull(), F.lit("historydate is not a feed time"))
         .when(
             F.col("_h").isNull() | ~F.col("_h").between(0, MAX_HORIZON_DAYS),
             F.lit("daysahead outside 0..7"),
         ),
     )
-    typed = [
-        F.col("stationcode").cast("string").alias("stationcode"),
+    cols = [
+        typed(raw, "stationcode", "string"),
         F.col("_ept").alias("ept"),
         F.col("_hist").alias("historydate"),
-        F.col("_h").alias("daysahead"),
+        typed(raw, "daysahead", "int"),
         *_measurements(raw),
     ]
     raw_cols = [F.col(c) for c in raw.columns]
-    return _split(checked, typed, raw_cols)
+    return _split(checked, cols, raw_cols)
 
 
 def check_observations(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Typed observation rows and the quarantine; a row passes when ``ept`` parses.
+    """Typed observation rows and the quarantine; a row passes when it names a
+    station and ``ept`` parses.
 
     ``keep_row_id`` callers can select ``rec_id`` from the raw frame; the typed
     table itself carries only station, time and measurements.
     """
     raw = drop_unnamed(raw)
     checked = raw.withColumn("_ept", parse_feed_time(F.col("ept").cast("string"))).withColumn(
-        "_reason", F.when(F.col("_ept").isNull(), F.lit("ept is not a feed time"))
+        "_reason",
+        F.when(F.col("stationcode").isNull(), F.lit("stationcode is missing")).when(
+            F.col("_ept").isNull(), F.lit("ept is not a feed time")
+        ),
     )
-    typed = [
-        F.col("stationcode").cast("string").alias("stationcode"),
+    cols = [
+        typed(raw, "stationcode", "string"),
         F.col("_ept").alias("ept"),
         *_measurements(raw),
     ]
     raw_cols = [F.col(c) for c in raw.columns]
-    return _split(checked, typed, raw_cols)
+    return _split(checked, cols, raw_cols)
 
 
 def typed_observations_with_id(raw: DataFrame) -> DataFrame:

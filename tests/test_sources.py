@@ -39,3 +39,14 @@ def test_sanitize_names(spark):
     assert sanitize_names(df).columns == ["a_1_", "b_c"]
     with pytest.raises(ValueError):
         sanitize_names(spark.createDataFrame([(1, 2)], "`a[` int, `a<` int"))
+
+
+@pytest.mark.parametrize("changes", [False, True])
+def test_forecast_side_is_built_once(spark, capsys, changes):
+    # the matched and unmatched halves of the observation join share one
+    # forecast shuffle instead of scanning and de-duplicating the feed twice
+    v = inputs.verified(spark, data_dir("sf0.001"), changes=changes)
+    v.collect()
+    capsys.readouterr()
+    v.explain()
+    assert "ReusedExchange" in capsys.readouterr().out
