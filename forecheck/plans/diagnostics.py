@@ -154,6 +154,14 @@ def error_by_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
     return box_stats(inputs.verified(spark, data_dir, settings), SH, "err")
 
 
+def error_by_lead_and_season(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Box statistics of absolute error for every horizon from 0 to 7 days and
+    season (1 = Dec-Feb ... 4 = Sep-Nov), per station: shows whether the error
+    grows faster with lead time in some seasons."""
+    settings = VerificationSettings(horizons=tuple(range(8)))
+    return box_stats(inputs.verified(spark, data_dir, settings), [*SH, "season"], "abs_err")
+
+
 def observation_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Observed temperatures outside their station's box-plot fences (raw clock)."""
     obs = typed_observations_with_id(read_table(spark, data_dir, "obs_hourly"))

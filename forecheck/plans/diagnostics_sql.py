@@ -157,6 +157,7 @@ FROM u GROUP BY stationcode, daysahead, variable"""
 ERROR_BY_HOUR_SQL = box_sql(VERIFIED_CTES, "verified", ["stationcode", "daysahead", "DST", "hour"], "abs_err")
 ERROR_BY_MONTH_SQL = box_sql(VERIFIED_CTES, "verified", ["stationcode", "daysahead", "month"], "abs_err")
 ERROR_BY_HORIZON_SQL = box_sql(ALL_HORIZONS_CTES, "verified", ["stationcode", "daysahead"], "err")
+ERROR_BY_LEAD_AND_SEASON_SQL = box_sql(ALL_HORIZONS_CTES, "verified", ["stationcode", "daysahead", "season"], "abs_err")
 
 OBSERVATION_OUTLIERS_SQL = r"""WITH ob AS (
   SELECT rec_id, stationcode,
