@@ -16,7 +16,7 @@ from forecheck.plans import models as md
 from forecheck.plans import trees
 from forecheck.session import cut_lineage
 from forecheck.settings import DEFAULT_FEATURES
-from forecheck.sources.sinks import output_root, write_partitions
+from forecheck.sources.sinks import run_path, write_partitions
 
 S = ["stationcode"]
 SCORECARD_COLUMNS = [
@@ -159,12 +159,12 @@ def store_scorecard(
     metric: str = "roc_auc",
     dst: str = "both",
 ) -> DataFrame:
-    """Write the scorecard tagged with the run settings, partitioned by station
-    (replacing earlier output of those stations), and return it."""
+    """Write the scorecard tagged with the run settings to a new run folder,
+    partitioned by station, and return it."""
     card = compare_models(spark, data_dir, methods=("logistic", "complement_nb", "linear_svm"))
     tagged = card.withColumns(
         {"year": F.lit(years), "sunshine": F.lit(sunshine), "metric": F.lit(metric), "dst": F.lit(dst)}
     )
-    write_partitions(tagged, f"{output_root(spark)}/forecheck/scorecard", ("station",))
+    write_partitions(tagged, run_path(spark, "scorecard"), ("station",))
     return tagged
 

@@ -10,7 +10,7 @@ from forecheck.operators.changes import observed_changes as observed_changes_op
 from forecheck.plans import inputs
 from forecheck.settings import DEFAULT_VERIFICATION
 from forecheck.sources.feeds import check_forecasts, check_observations, read_table, typed_observations_with_id
-from forecheck.sources.sinks import output_root, write_table
+from forecheck.sources.sinks import new_run_id, run_path, write_table
 
 CHANGE_BASE_COLUMNS = [
     "stationcode", "daysahead", "ept", "date", "year", "month", "hour", "DST",
@@ -20,27 +20,29 @@ CHANGE_BASE_COLUMNS = [
 
 def _load(spark: SparkSession, data_dir: str, name: str, checker, table: str) -> DataFrame:
     good, bad = checker(read_table(spark, data_dir, name))
-    root = output_root(spark)
-    write_table(bad, f"{root}/forecheck/{table}_quarantine")
-    return write_table(good, f"{root}/forecheck/{table}")
+    run_id = new_run_id()
+    write_table(bad, run_path(spark, f"{table}_quarantine", run_id))
+    return write_table(good, run_path(spark, table, run_id))
 
 
 def load_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate and type the raw forecast feed; write the forecast table and
-    the quarantine of failing rows (with the reason); return the table."""
+    the quarantine of failing rows (with the reason) as a new run; return the
+    table."""
     return _load(spark, data_dir, "fcst_hourly", check_forecasts, "forecasts")
 
 
 def load_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate and type the raw observation feed; write the observation table
-    and its quarantine; return the table."""
+    and its quarantine as a new run; return the table."""
     return _load(spark, data_dir, "obs_hourly", check_observations, "observations")
 
 
 def verification_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build and write the verification table with default settings."""
+    """Build and write the verification table with default settings (a new
+    run folder) and return it read back."""
     v = inputs.verified(spark, data_dir)
-    return write_table(v, f"{output_root(spark)}/forecheck/verification", partition_by=())
+    return write_table(v, run_path(spark, "verification"))
 
 
 def forecast_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -50,3 +50,17 @@ def test_forecast_side_is_built_once(spark, capsys, changes):
     capsys.readouterr()
     v.explain()
     assert "ReusedExchange" in capsys.readouterr().out
+
+
+def test_writes_keep_earlier_runs(spark):
+    from forecheck.sources.sinks import output_root, run_path, write_table
+
+    first = run_path(spark, "sink_check")
+    a = write_table(spark.range(3), first)
+    b = write_table(spark.range(5), run_path(spark, "sink_check"))
+    assert (a.count(), b.count()) == (3, 5)
+    runs = [f for f in os.listdir(os.path.join(output_root(spark), "forecheck", "sink_check")) if f.startswith("run_id=")]
+    assert len(runs) == 2
+    with pytest.raises(Exception):
+        write_table(spark.range(1), first)
+    assert spark.read.parquet(first).count() == 3
