@@ -3,10 +3,10 @@
 Every station gets its own model, and tuning needs one fit per parameter
 candidate and cross-validation fold. Instead of launching one library fit per
 (station, candidate, fold), the design rows are replicated once per fit
-(``_fit`` = fold number, or -1 for the final fit on all training rows) and per
-candidate, and ``groupBy(station, candidate, fit).applyInPandas`` fits all of
-them at once: each group holds the training rows and the rows to score of one
-fit, and a few vectorised NumPy lines solve it.
+(``_fit`` = fold number, or -1 for the final fit on all training rows), and
+``groupBy(station, fit).applyInPandas`` fits all of them at once: each group
+holds the training rows and the rows to score of one fit, loops over the
+parameter candidates, and a few vectorised NumPy lines solve each one.
 
 Rows are compressed before the shuffle: identical design rows become one row
 with a multiplicity ``_mult``, used as a weight. A group therefore holds the
