@@ -64,3 +64,17 @@ def test_writes_keep_earlier_runs(spark):
     with pytest.raises(Exception):
         write_table(spark.range(1), first)
     assert spark.read.parquet(first).count() == 3
+
+
+def test_horizon_and_year_filters_reach_the_forecast_scan(spark, capsys):
+    v = inputs.verified(spark, data_dir("sf0.001"))
+    capsys.readouterr()
+    v.explain("formatted")
+    plan = capsys.readouterr().out
+    scans = [block for block in plan.split("\n\n") if "fcst_hourly" in block and "PushedFilters" in block]
+    assert scans
+    for block in scans:
+        pushed = next(line for line in block.splitlines() if line.startswith("PushedFilters"))
+        schema = next(line for line in block.splitlines() if line.startswith("ReadSchema"))
+        assert "In(daysahead, [0,1])" in pushed and "GreaterThanOrEqual(ept,2018)" in pushed
+        assert "rec_id" not in schema
