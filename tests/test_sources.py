@@ -78,3 +78,21 @@ def test_horizon_and_year_filters_reach_the_forecast_scan(spark, capsys):
         schema = next(line for line in block.splitlines() if line.startswith("ReadSchema"))
         assert "In(daysahead, [0,1])" in pushed and "GreaterThanOrEqual(ept,2018)" in pushed
         assert "rec_id" not in schema
+
+
+def test_rows_without_station_or_valid_time_are_quarantined(spark):
+    # made-up feed rows: one good, one without a station, one with a malformed
+    # time and one with an impossible horizon
+    raw = spark.createDataFrame(
+        [
+            (1, "QAAA", "2019-06-01 12:00:00", "2019-05-31 07:00:00", 1, 70.0),
+            (2, None, "2019-06-01 12:00:00", "2019-05-31 07:00:00", 1, 71.0),
+            (3, "QAAA", "2019-06-01T12:00", "2019-05-31 07:00:00", 1, 72.0),
+            (4, "QAAA", "2019-06-01 13:00:00", "2019-05-31 07:00:00", 9, 73.0),
+        ],
+        "rec_id long, stationcode string, ept string, historydate string, daysahead int, temp double",
+    )
+    good, bad = check_forecasts(raw)
+    assert [r["temp"] for r in good.collect()] == [70.0]
+    reasons = {r["rec_id"]: r["reason"] for r in bad.collect()}
+    assert reasons == {2: "stationcode is missing", 3: "ept is not a feed time", 4: "daysahead outside 0..7"}
