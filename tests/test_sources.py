@@ -96,3 +96,14 @@ def test_rows_without_station_or_valid_time_are_quarantined(spark):
     assert [r["temp"] for r in good.collect()] == [70.0]
     reasons = {r["rec_id"]: r["reason"] for r in bad.collect()}
     assert reasons == {2: "stationcode is missing", 3: "ept is not a feed time", 4: "daysahead outside 0..7"}
+
+
+def test_feature_table_scans_the_forecast_feed_once(spark, capsys):
+    from forecheck.plans import features
+
+    f = features.feature_table(spark, data_dir("sf0.001"))
+    f.collect()
+    capsys.readouterr()
+    f.explain()
+    final = capsys.readouterr().out.split("== Initial Plan ==")[0]
+    assert final.count("fcst_hourly.parquet") == 1
