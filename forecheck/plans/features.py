@@ -48,7 +48,11 @@ def class_balance(spark: SparkSession, data_dir: str, horizon: int = 1) -> DataF
 
 
 def model_rows(spark: SparkSession, data_dir: str, horizon: int = 1) -> DataFrame:
-    return feat.model_rows(features(spark, data_dir), horizon=horizon)
+    """Complete feature rows of one horizon. The horizon is chosen before the
+    daily rollups (all of them are per horizon), so the hourly rows and the
+    rollup joined onto them share one forecast shuffle."""
+    changes = inputs.verified(spark, data_dir, changes=True).filter(F.col("daysahead") == horizon)
+    return feat.model_rows(feat.feature_table(changes), horizon=horizon)
 
 
 def tree_design(spark: SparkSession, data_dir: str) -> DataFrame:
