@@ -155,7 +155,8 @@ class SpanClassifier:
             score = score + F.when(span["kind"] == kind, w).otherwise(0.0)
         for vote, w in self.votes.items():
             score = score + span[vote] * w
-        return score > math.log(self.threshold / (1 - self.threshold))
+        # what fails the check of its kind isn't such a value, whatever speaks for it
+        return (span["form"] == 1) & (score > math.log(self.threshold / (1 - self.threshold)))
 
 
 VOTES = ("form", "known", "free")

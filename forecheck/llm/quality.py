@@ -97,13 +97,16 @@ def fit_grades(buckets: np.ndarray, docs: np.ndarray, grades: np.ndarray, rounds
     """Maximum likelihood with shrinkage, by Adam steps on all examples.
 
     Only features that tell grades apart get a weight: those found in at least
-    four documents whose mean grade is ``TELLING`` standard errors from that of
-    all, and of those the ``TOLD`` that are furthest.
+    four documents whose share of some grade or better is ``TELLING`` standard
+    errors from that of all, and of those the ``TOLD`` that are furthest.
     """
     n = len(grades)
     found = np.bincount(buckets, minlength=BUCKETS)
-    apart = np.bincount(buckets, (grades - grades.mean())[docs] if n else None, minlength=BUCKETS)
-    errors = np.abs(apart) / np.sqrt(np.maximum(found, 1)) / (grades.std() + 1e-9 if n else 1)
+    errors = np.zeros(BUCKETS)
+    for grade in range(1, GRADES if n else 1):
+        above = (grades >= grade).astype(np.float32)
+        apart = np.bincount(buckets, (above - above.mean())[docs], minlength=BUCKETS)
+        errors = np.maximum(errors, np.abs(apart) / np.sqrt(np.maximum(found, 1)) / (above.std() + 1e-9))
     common = (found >= 4) & (errors >= max(TELLING, np.partition(errors, -TOLD)[-TOLD]))
     index = np.cumsum(common) - 1
     keep = common[buckets]
@@ -164,8 +167,8 @@ def train_grades(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE)
     rows = rows.take(np.unique(np.asarray(rows["copy"]), return_index=True)[1])
     lists = rows["buckets"].combine_chunks()
     lengths = np.asarray(lists.value_lengths().fill_null(0), np.int64) if len(lists) else np.zeros(0, np.int64)
-    flat = np.asarray(lists.flatten(), np.int64) if len(lists) else np.zeros(0, np.int64)
-    return fit_grades(flat, np.repeat(np.arange(len(lengths)), lengths), np.asarray(rows["grade"], np.int64))
+    flat = np.asarray(lists.flatten(), np.int32) if len(lists) else np.zeros(0, np.int32)
+    return fit_grades(flat, np.repeat(np.arange(len(lengths), dtype=np.int32), lengths), np.asarray(rows["grade"], np.int64))
 
 
 def grade_documents(documents: DataFrame, model: GradeModel, least: float = 0.7) -> DataFrame:

@@ -69,7 +69,7 @@ class Splitter:
         self.lower = np.arange(256, dtype=np.uint8)
         self.lower[65:91] += 32
         self.code = np.random.RandomState(5).randint(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-        self.powers = np.ones(1, np.uint64)
+        self.powers = self.inverse = np.ones(0, np.uint64)
 
     def _grow(self, n: int) -> None:
         if len(self.powers) < n:
