@@ -7,8 +7,7 @@ The package is organised by what a piece of code does:
 * ``operators`` DataFrame-to-DataFrame building blocks (verification, changes,
   daily rollups, box statistics, line fits, rankings, curves, features, models);
 * ``plans``     end-to-end jobs that read the input tables from a folder and
-  return one result DataFrame each;
-* ``streaming`` (no streaming jobs: every input is a static batch feed).
+  return one result DataFrame each.
 
 Every operator keys its groups, windows and joins by ``stationcode`` so one plan
 covers all stations at once.

@@ -127,7 +127,7 @@ def roc_curve(counts: DataFrame, group_cols: list[str]) -> DataFrame:
 
 def auroc(counts: DataFrame, group_cols: list[str]) -> DataFrame:
     """Trapezoid area under the ROC points from the origin, for groups with both classes."""
-    seg = (F.col("fp") - F.col("fp_prev")) * (F.col("tp") + F.col("tp_prev")) / 2.0
+    seg = (F.col("fp") - F.col("fp_prev")).cast("double") * (F.col("tp") + F.col("tp_prev")).cast("double") / 2.0
     g = counts.filter((F.col("P") > 0) & (F.col("N") > 0)).groupBy(*group_cols, "P", "N").agg(F.sum(seg).alias("_a"))
     return g.select(*group_cols, (F.col("_a") / (F.col("P").cast("double") * F.col("N").cast("double"))).alias("auroc"))
 

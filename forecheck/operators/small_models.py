@@ -134,17 +134,20 @@ def _knn_scores(Xt, yt, mt, Xe, k: int, weighting: str, chunk: int = 1024) -> np
     for s in range(0, len(Xe), chunk):
         q = Xe[s : s + chunk]
         d2 = np.maximum((q**2).sum(1)[:, None] + tn[None, :] - 2.0 * q @ Xt.T, 0.0)
-        # every row at or below the k-th smallest distance is a candidate
-        kth = np.partition(d2, kk - 1, axis=1)[:, kk - 1]
+        # every row at or below the k-th smallest distance is a candidate, with a
+        # margin for the rounding of this formula; candidates are measured anew
+        kth = np.partition(d2, kk - 1, axis=1)[:, kk - 1] + 1e-9 * ((q**2).sum(1) + tn.max() + 1.0)
         for i in range(len(q)):
             cand = np.flatnonzero(d2[i] <= kth[i])
-            idx = cand[np.lexsort((cand, d2[i, cand]))]
+            exact = ((Xt[cand] - q[i]) ** 2).sum(1)
+            order = np.lexsort((cand, exact))
+            idx, near = cand[order], exact[order]
             cm = np.cumsum(mt[idx])
             last = min(int(np.searchsorted(cm, k)) + 1, len(idx))
             sel = idx[:last]
             take = mt[sel].astype(float)
             take[-1] -= max(0.0, cm[last - 1] - k)
-            dist = np.sqrt(d2[i, sel])
+            dist = np.sqrt(near[:last])
             if weighting == "distance":
                 zero = dist == 0
                 wts = np.where(zero, take, 0.0) if zero.any() else take / dist

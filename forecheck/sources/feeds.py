@@ -57,10 +57,10 @@ def drop_unnamed(df: DataFrame) -> DataFrame:
 def typed(df: DataFrame, name: str, type_name: str):
     """Column ``name`` of ``df`` as ``type_name``; cast only when the stored
     type differs, so equal plans built from the same feed stay equal and
-    Spark can reuse their shuffles."""
+    Spark can reuse their shuffles. Text that isn't such a value becomes null."""
     if dict(df.dtypes).get(name) == type_name:
         return F.col(name)
-    return F.col(name).cast(type_name).alias(name)
+    return F.col(name).try_cast(type_name).alias(name)
 
 
 def _measurements(df: DataFrame) -> list:
@@ -85,7 +85,7 @@ def check_forecasts(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     raw = drop_unnamed(raw)
     ept = parse_feed_time(F.col("ept").cast("string"))
     hist = parse_feed_time(F.col("historydate").cast("string"))
-    horizon = F.col("daysahead").cast("int")
+    horizon = F.col("daysahead").try_cast("int")
     checked = raw.withColumns({"_ept": ept, "_hist": hist, "_h": horizon}).withColumn(
         "_reason",
         F.when(F.col("stationcode").isNull(), F.lit("stationcode is missing"))
