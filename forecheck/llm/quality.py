@@ -101,11 +101,13 @@ def fit_grades(buckets: np.ndarray, docs: np.ndarray, grades: np.ndarray, rounds
     errors from that of all, and of those the ``TOLD`` that are furthest.
     """
     n = len(grades)
-    found = np.bincount(buckets, minlength=BUCKETS)
+    parts = [slice(i, i + (1 << 20)) for i in range(0, len(docs), 1 << 20)]  # keeps temporary arrays small
+    found = sum((np.bincount(buckets[p], minlength=BUCKETS) for p in parts), np.zeros(BUCKETS, np.int64))
     errors = np.zeros(BUCKETS)
     for grade in range(1, GRADES if n else 1):
         above = (grades >= grade).astype(np.float32)
-        apart = np.bincount(buckets, (above - above.mean())[docs], minlength=BUCKETS)
+        centred = above - above.mean()
+        apart = sum((np.bincount(buckets[p], centred[docs[p]], minlength=BUCKETS) for p in parts), np.zeros(BUCKETS))
         errors = np.maximum(errors, np.abs(apart) / np.sqrt(np.maximum(found, 1)) / (above.std() + 1e-9))
     common = (found >= 4) & (errors >= max(TELLING, np.partition(errors, -TOLD)[-TOLD]))
     index = np.cumsum(common) - 1
