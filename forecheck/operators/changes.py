@@ -9,10 +9,10 @@ Differences count rows, not hours, so they span gaps in a series.
   hold at most one row per hour of the selected years, whatever the volume of
   raw releases.
 * Observations are not deduplicated: copies and corrections are rows of the
-  series. A single window per station would put a station's whole history,
-  copies included, in one task, so :func:`blocked_lag_changes` cuts each
-  station's series into short contiguous blocks, takes the lags inside each
-  block and fetches the few rows that precede a block from the block tails.
+  series. Rows of a station with equal hour and temperature are
+  interchangeable, so they count as one run: :func:`observed_changes` takes
+  the values before each run from a table of runs, which is as long as the
+  hours covered, whatever the number of copies.
 """
 
 from __future__ import annotations
@@ -20,11 +20,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Largest number of rows in one observation block. A larger day is cut into
-# runs of equal hour and temperature and ranges of this many rec_ids (rec_ids
-# are unique, so such a range holds at most this many rows).
-OBS_BLOCK_ROWS = 1 << 16
-
 
 def add_forecast_changes(fc: DataFrame, max_lag: int = 9) -> DataFrame:
     """``f_dif{k}`` = temp minus the temp k rows earlier, and ``abs_f_dif{k}``.
@@ -42,92 +37,49 @@ def add_forecast_changes(fc: DataFrame, max_lag: int = 9) -> DataFrame:
     return fc.withColumns({f"abs_f_dif{k}": F.abs(F.col(f"f_dif{k}")) for k in range(1, max_lag + 1)})
 
 
-def blocked_lag_changes(
-    df: DataFrame,
-    value: str,
-    partition_cols: list[str],
-    order_cols: list[Column],
-    block_cols: list[Column],
-    max_lag: int,
-    prefix: str,
-) -> DataFrame:
-    """``{prefix}{k}`` = value minus the value k rows earlier in the partition.
+def values_before(value: str, copies: Column, partition_cols: list[str], order_cols: list[Column], max_lag: int) -> Column:
+    """For a table of runs (``copies`` equal rows each): the values of the
+    ``max_lag`` rows or more before each run, oldest first, as structs ``v``."""
+    w = Window.partitionBy(*partition_cols).orderBy(*order_cols).rowsBetween(-max_lag, -1)
+    rows = F.array_repeat(F.struct(F.col(value).alias("v")), F.least(copies, F.lit(max_lag)).cast("int"))
+    return F.flatten(F.collect_list(rows).over(w))
 
-    ``order_cols`` must be a total order of each partition and ``block_cols``
-    (a refinement of the partition) must cut it into contiguous runs. No window
-    ever holds more than one block, plus, per partition, the last ``max_lag``
-    rows of each block:
 
-    1. inside each block: position, block size and the in-block lags;
-    2. tails (the last ``max_lag`` rows of each block), ordered per partition:
-       the first tail row of each block sees, in its preceding ``max_lag``
-       tail rows, exactly the ``max_lag`` series rows before the block;
-    3. those rows join back to the block; a lag reaching past the block start
-       reads them.
-    """
-    K = max_lag
-    blk = [c.alias(f"_b{i}") for i, c in enumerate(block_cols)]
-    bnames = [f"_b{i}" for i in range(len(block_cols))]
-    d = df.select("*", *blk)
-    w_blk = Window.partitionBy(*bnames).orderBy(*order_cols)
-    d = d.withColumns(
-        {
-            "_pos": F.row_number().over(w_blk),
-            "_size": F.count(F.lit(1)).over(Window.partitionBy(*bnames)),
-            **{f"_in{k}": F.lag(value, k).over(w_blk) for k in range(1, K + 1)},
-        }
-    )
-    tails = d.filter(F.col("_size") - F.col("_pos") < K)
-    w_tail = Window.partitionBy(*partition_cols).orderBy(*order_cols).rowsBetween(-K, -1)
-    heads = (
-        tails.withColumn("_prev", F.collect_list(F.struct(F.col(value).alias("v"))).over(w_tail))
-        .filter(F.col("_pos") == F.greatest(F.lit(1), F.col("_size") - K + 1))
-        .select(*[F.col(b).alias(f"_h{b}") for b in bnames], "_prev")
-    )
-    # block keys may hold NULL (a NULL temperature), so match them null-safely
-    cond = None
-    for b in bnames:
-        c = d[b].eqNullSafe(heads[f"_h{b}"])
-        cond = c if cond is None else cond & c
-    d = d.join(heads, cond, "left").drop(*[f"_h{b}" for b in bnames])
-    n_prev = F.size("_prev")
-    out = {}
-    for k in range(1, K + 1):
-        back = F.lit(k) - F.col("_pos") + 1  # rows before the block start
-        idx = n_prev - back + 1
-        before = F.when(idx >= 1, F.element_at(F.col("_prev"), idx.cast("int")).getField("v"))
-        earlier = F.when(F.col("_pos") > k, F.col(f"_in{k}")).otherwise(before)
-        out[f"{prefix}{k}"] = F.col(value) - earlier
-    d = d.withColumns(out)
-    d = d.withColumns({f"abs_{prefix}{k}": F.abs(F.col(f"{prefix}{k}")) for k in range(1, K + 1)})
-    helper = set(bnames) | {"_pos", "_size", "_prev"} | {f"_in{k}" for k in range(1, K + 1)}
-    return d.select(*[c for c in d.columns if c not in helper])
+def value_earlier(value: str, before: str, position: Column, k: int) -> Column:
+    """The value ``k`` rows before a row that stands at ``position`` (from 1)
+    of its run, where ``before`` comes from :func:`values_before`."""
+    back = F.greatest(F.lit(k + 1) - position, F.lit(1)).cast("int")
+    return F.when(position > k, F.col(value)).otherwise(F.try_element_at(F.col(before), -back).getField("v"))
 
 
 def observed_changes(obs: DataFrame, max_lag: int = 9) -> DataFrame:
     """``a_dif{k}`` and ``abs_a_dif{k}`` of observed temperature per station.
 
-    ``obs`` has ``rec_id``, ``stationcode``, ``ept`` (already on the station
-    clock) and ``temp``. Rows are ordered by time, then temperature with NULL
-    first; rows equal in both are interchangeable, and ``rec_id`` fixes one
-    order among them.
-
-    Blocks are whole station-days. A day holding more than
-    ``OBS_BLOCK_ROWS`` rows (a pile of copies) is cut further into runs of
-    equal hour and temperature and ranges of ``rec_id``, so no block exceeds
-    that size; the day sizes come from a partial aggregate joined back.
+    ``obs`` has ``rec_id`` (unique), ``stationcode``, ``ept`` (already on the
+    station clock) and ``temp``; other columns are kept. Rows are ordered by
+    time, then temperature with NULL first. Among rows equal in both, only the
+    ``max_lag`` lowest ``rec_id`` can look back past their run, so a run keeps
+    those ids and the others take their own run's value.
     """
-    order = [F.col("ept").asc(), F.col("temp").asc_nulls_first(), F.col("rec_id").asc()]
-    day = F.to_date("ept")
-    sizes = obs.groupBy(F.col("stationcode").alias("_st"), day.alias("_day")).agg(F.count(F.lit(1)).alias("_day_rows"))
-    d = obs.join(sizes, (F.col("stationcode") == F.col("_st")) & (day == F.col("_day")), "inner").drop("_st")
-    hot = F.col("_day_rows") > OBS_BLOCK_ROWS
-    blocks = [
-        F.col("stationcode"),
-        F.col("_day"),
-        F.when(hot, F.col("ept")),
-        F.when(hot, F.col("temp")),
-        F.when(hot, F.floor(F.col("rec_id") / OBS_BLOCK_ROWS)),
-    ]
-    out = blocked_lag_changes(d, "temp", ["stationcode"], order, blocks, max_lag, "a_dif")
-    return out.drop("_day", "_day_rows")
+    run = ["stationcode", "ept", "temp"]
+    lowest = Window.partitionBy(*run).orderBy("rec_id")
+    runs = (
+        obs.select(*run, "rec_id")
+        .withColumn("_n", F.row_number().over(lowest))
+        .filter(F.col("_n") <= max_lag)
+        .groupBy(*run)
+        .agg(F.sort_array(F.collect_list("rec_id")).alias("_ids"))
+    )
+    order = [F.col("ept").asc(), F.col("temp").asc_nulls_first()]
+    runs = runs.withColumn("_before", values_before("temp", F.size("_ids"), ["stationcode"], order, max_lag))
+    runs = runs.select(*[F.col(c).alias(f"_run_{c}") for c in run], "_ids", "_before")
+    same_run = (
+        (F.col("stationcode") == F.col("_run_stationcode"))
+        & (F.col("ept") == F.col("_run_ept"))
+        & F.col("temp").eqNullSafe(F.col("_run_temp"))
+    )
+    listed = F.array_position("_ids", F.col("rec_id"))
+    d = obs.join(runs, same_run, "inner").withColumn("_pos", F.when(listed > 0, listed).otherwise(max_lag + 1))
+    lags = range(1, max_lag + 1)
+    d = d.withColumns({f"a_dif{k}": F.col("temp") - value_earlier("temp", "_before", F.col("_pos"), k) for k in lags})
+    return d.select(*obs.columns, *[f"a_dif{k}" for k in lags], *[F.abs(f"a_dif{k}").alias(f"abs_a_dif{k}") for k in lags])

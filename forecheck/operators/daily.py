@@ -68,7 +68,12 @@ def attach_daily(v: DataFrame, aggs: dict[str, Column]) -> DataFrame:
     return v.join(days, DAY, "left")
 
 
-def distinct_days(v: DataFrame) -> DataFrame:
-    """One row per station, horizon and day with the day's forecast range and
-    mean absolute error (the daily points behind the range diagnostics)."""
-    return v.groupBy(*DAY).agg(daily_range().alias("daily_f_range"), F.avg("abs_err").alias("daily_abs_err"))
+def distinct_days(v: DataFrame, max_lag: int = 0) -> DataFrame:
+    """One row per station, horizon and day with the day's forecast range, mean
+    absolute error and mean absolute forecast changes over 1..``max_lag`` rows
+    (the daily points behind the diagnostics)."""
+    return v.groupBy(*DAY).agg(
+        daily_range().alias("daily_f_range"),
+        F.avg("abs_err").alias("daily_abs_err"),
+        *[F.avg(f"abs_f_dif{k}").alias(f"abs_f_dif{k}_avg") for k in range(1, max_lag + 1)],
+    )

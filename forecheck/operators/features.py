@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from forecheck.functions.numeric import round_half_even
 from forecheck.operators import daily as daily_op
+from forecheck.operators.changes import value_earlier, values_before
 from forecheck.settings import (
     CLOUD_TYPE_LEVELS,
     DAILY_WEATHER_COLUMNS,
@@ -54,6 +55,35 @@ def hour_class(dst: Column, hour: Column) -> Column:
     )
 
 
+def season_hour_class(month: Column, hour: Column) -> Column:
+    """The hour class with winter (December to February) in place of standard time."""
+    return hour_class(F.when(month.isin(12, 1, 2), 0).otherwise(1), hour)
+
+
+def optional_terms(features: DataFrame, n_lags: int = 4) -> DataFrame:
+    """Per feature row the terms that designs leave out by default: the hour
+    class by season, and the forecast change of the rows before it.
+
+    Rows of one forecast hour differ only in their observation, so they are
+    counted first and written out again after the look back; the window holds
+    one row an hour, whatever the number of copies.
+    """
+    bad = F.count_if(F.col("fcst_quality") == 1)
+    hours = features.groupBy("stationcode", "daysahead", "ept", "month", "hour").agg(
+        F.max("abs_f_dif1").alias("abs_f_dif1"), F.count(F.lit(1)).alias("_n"), bad.alias("_bad")
+    )
+    before = values_before("abs_f_dif1", F.col("_n"), ["stationcode", "daysahead"], [F.col("ept")], n_lags)
+    rows = hours.withColumn("_before", before).withColumn("_pos", F.explode(F.sequence(F.lit(1), F.col("_n"))))
+    return rows.select(
+        "stationcode",
+        "daysahead",
+        "ept",
+        (F.col("_pos") > F.col("_n") - F.col("_bad")).cast("int").alias("fcst_quality"),
+        season_hour_class(F.col("month"), F.col("hour")).alias("class_hr_season"),
+        *[value_earlier("abs_f_dif1", "_before", F.col("_pos"), i).alias(f"absf_dif1_lag{i}") for i in range(1, n_lags + 1)],
+    )
+
+
 def feature_table(changes: DataFrame, spec: FeatureSpec = DEFAULT_FEATURES) -> DataFrame:
     """Feature rows from verification rows that carry forecast changes."""
     # Station, horizon and date are never NULL on verification rows (the

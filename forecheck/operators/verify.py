@@ -59,8 +59,8 @@ def select_forecasts(fc: DataFrame, dst: DstPeriods, settings: VerificationSetti
             fc = fc.withColumn("ept", shift_hours(F.col("ept"), offset)).drop("_raw_date", "_raw_dst")
         else:
             fc = fc.withColumn("ept", shift_hours(F.col("ept"), offset))
-    fc = fc.withColumn("rls_hr", F.hour("historydate"))
-    return fc.filter((F.col("rls_hr") == settings.release_hour) & F.col("daysahead").isin(horizons))
+    fc = fc.withColumn("rls_hr", F.hour("historydate")).filter(F.col("daysahead").isin(horizons))
+    return fc if settings.release_hour is None else fc.filter(F.col("rls_hr") == settings.release_hour)
 
 
 def latest_release(fc: DataFrame) -> DataFrame:
@@ -104,7 +104,8 @@ def align_observations(obs: DataFrame, settings: VerificationSettings) -> DataFr
 
 def match_observations(fc: DataFrame, obs: DataFrame) -> DataFrame:
     """Left join of forecasts with every observation of the same station and
-    hour. Shared measurement names get ``_fcst`` and ``_actual``.
+    hour. Shared measurement names get ``_fcst`` and ``_actual``; what else the
+    observations carry, such as their changes, keeps its name.
 
     The join is written as an inner join plus an anti join on the distinct
     observed keys. Adaptive execution can split a skewed key on either side of
@@ -113,8 +114,9 @@ def match_observations(fc: DataFrame, obs: DataFrame) -> DataFrame:
     over several tasks; the anti join only sees one row per observed key.
     """
     fcols = [F.col(c).alias(f"{c}_fcst") for c in MEASUREMENT_COLUMNS]
-    ocols = [F.col(c).alias(f"{c}_actual") for c in MEASUREMENT_COLUMNS]
     keys = ["stationcode", "ept"]
+    ocols = [F.col(c).alias(f"{c}_actual") for c in MEASUREMENT_COLUMNS]
+    ocols += [F.col(c) for c in obs.columns if c not in (*keys, *MEASUREMENT_COLUMNS, "rec_id")]
     # Typed forecasts always carry a station and a time (the loaders set other
     # rows aside). Stating it here gives both joins the same forecast plan, so
     # the latest-release aggregate runs once and its shuffle is reused;
@@ -151,14 +153,19 @@ def verification_table(
     periods: DataFrame,
     settings: VerificationSettings = VerificationSettings(),
     changes: bool = False,
+    observed: bool = False,
 ) -> DataFrame:
     """The verification table from typed forecasts and observations.
 
     With ``changes=True`` the forecast changes ``f_dif{k}`` / ``abs_f_dif{k}``
     (k = 1..max_lag) are added and only horizons 0 and 1 remain (changes are
     defined for the same-day and day-ahead series only).
+
+    With ``observed=True`` every row also carries the changes ``a_dif{k}`` /
+    ``abs_a_dif{k}`` of the observation it matched, taken over all of ``obs``,
+    which then needs ``rec_id``.
     """
-    from forecheck.operators.changes import add_forecast_changes
+    from forecheck.operators.changes import add_forecast_changes, observed_changes
 
     dst = DstPeriods(periods)
     sel = latest_release(select_forecasts(fc, dst, settings))
@@ -169,6 +176,9 @@ def verification_table(
         extra = [f"f_dif{k}" for k in range(1, settings.max_lag + 1)]
         extra += [f"abs_f_dif{k}" for k in range(1, settings.max_lag + 1)]
     o = align_observations(obs, settings)
+    if observed:
+        o = observed_changes(o, settings.max_lag)
+        extra += [f"{p}a_dif{k}" for p in ("", "abs_") for k in range(1, settings.max_lag + 1)]
     if settings.subset and settings.time_adjust:
         o = o.filter(F.year("ept").isin(list(settings.years)))
     return _finish_join(sel, o, dst, settings, extra)

@@ -14,7 +14,7 @@ from forecheck.operators.trends import fit_lines, pair_density
 from forecheck.plans import inputs
 from forecheck.settings import DEFAULT_VERIFICATION, VerificationSettings
 from forecheck.sources.feeds import read_table, typed_observations_with_id
-from forecheck.sources.sinks import run_path, write_partitions
+from forecheck.sources.sinks import run_path, write_table
 
 SH = ["stationcode", "daysahead"]
 LAGS = range(1, DEFAULT_VERIFICATION.max_lag + 1)
@@ -217,28 +217,29 @@ def cohort_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extreme_days_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pick the cohorts of days, write every hourly verification row of each
-    selected day with the day's mean error to a new run folder, partitioned by
-    station and cohort, and return the daily means."""
+    selected day with the day's mean error, partitioned by station and cohort,
+    and return the daily means. For readers of the current output, the run
+    replaces what earlier runs wrote for its stations."""
     v = inputs.verified(spark, data_dir)
     cohorts = ext.extreme_days(daily_op.daily_mae(v))
     day_mae = cohorts.select(
         "cohort", *daily_op.DAY, round_half_even(F.col("daily_mae"), 2).alias("day_mae")
     ).distinct()
-    written = day_mae.join(v, daily_op.DAY, "inner")
-    write_partitions(written, run_path(spark, "extreme_days"), ("stationcode", "cohort"))
-    return day_mae.select("cohort", "stationcode", "daysahead", "date", "day_mae")
+    written = write_table(day_mae.join(v, daily_op.DAY, "inner"), run_path(spark, "extreme_days"), ("stationcode", "cohort"))
+    return written.select("cohort", *daily_op.DAY, "day_mae").distinct()
 
 
 def extreme_hours_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair each selected hour with every verification row of its day, write the
-    pairs to a new run folder, partitioned by station and cohort, and return
-    one row per selected hour with the day's mean error."""
+    pairs with the day's mean error, partitioned by station and cohort, and
+    return one row per selected hour. For readers of the current output, the
+    run replaces what earlier runs wrote for its stations."""
     v = inputs.verified(spark, data_dir)
     hours = ext.extreme_hours(v).select("cohort", *SH, F.col("ept").alias("anchor_ept"), "date").distinct()
-    paired = hours.join(v, daily_op.DAY, "inner")
-    write_partitions(paired, run_path(spark, "extreme_hours"), ("stationcode", "cohort"))
     day = v.groupBy(*daily_op.DAY).agg(round_half_even(F.avg("abs_err"), 2).alias("day_mae"))
-    return hours.join(day, daily_op.DAY, "inner").select("cohort", *SH, "anchor_ept", "date", "day_mae")
+    paired = hours.join(day, daily_op.DAY, "inner").join(v, daily_op.DAY, "inner")
+    written = write_table(paired, run_path(spark, "extreme_hours"), ("stationcode", "cohort"))
+    return written.select("cohort", *SH, "anchor_ept", "date", "day_mae").distinct()
 
 
 def station_error_summary(spark: SparkSession, data_dir: str) -> DataFrame:

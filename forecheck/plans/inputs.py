@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from forecheck.operators.verify import observation_text_prefilter, prefilter_forecast_text, verification_table
 from forecheck.settings import DEFAULT_VERIFICATION, VerificationSettings
-from forecheck.sources.feeds import check_forecasts, check_observations, read_table
+from forecheck.sources.feeds import check_forecasts, check_observations, read_table, typed_observations_with_id
 
 
 def forecasts(spark: SparkSession, data_dir: str, settings: VerificationSettings | None = None) -> DataFrame:
@@ -34,12 +34,18 @@ def verified(
     data_dir: str,
     settings: VerificationSettings = DEFAULT_VERIFICATION,
     changes: bool = False,
+    observed: bool = False,
 ) -> DataFrame:
-    """The verification table (optionally with forecast changes)."""
+    """The verification table (optionally with forecast or observed changes)."""
+    if observed:  # changes look back over all observations
+        obs = typed_observations_with_id(read_table(spark, data_dir, "obs_hourly"))
+    else:
+        obs = observations(spark, data_dir, settings)
     return verification_table(
         forecasts(spark, data_dir, settings),
-        observations(spark, data_dir, settings),
+        obs,
         dst_periods(spark, data_dir),
         settings,
         changes=changes,
+        observed=observed,
     )

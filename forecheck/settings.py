@@ -38,7 +38,8 @@ class VerificationSettings:
     """How forecasts are selected, aligned and matched with observations.
 
     years / horizons: which raw valid years and forecast horizons to keep.
-    release_hour: the hour of the release clock whose forecasts are used.
+    release_hour: the hour of the release clock whose forecasts are used
+        (None = every hour, each with its own latest release).
     time_adjust: move both feeds from the feed clock to the station clock.
     dst_offset_hours / std_offset_hours: hours to subtract from a forecast's
         valid time when its raw date is / is not inside a DST period.
@@ -50,7 +51,7 @@ class VerificationSettings:
 
     years: tuple[int, ...] = (2018, 2019)
     horizons: tuple[int, ...] = (0, 1)
-    release_hour: int = 7
+    release_hour: int | None = 7
     time_adjust: bool = True
     dst_offset_hours: int = 5
     std_offset_hours: int = 6

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from forecheck.functions.numeric import round_half_even
 from forecheck.operators import curves
 from forecheck.operators.boxstats import box_stats
-from forecheck.operators import changes as changes_module
 from forecheck.operators.changes import add_forecast_changes, observed_changes
 from forecheck.operators.trends import fit_lines, pair_density
 from forecheck.operators.verify import verification_table
@@ -157,10 +156,7 @@ def test_changes_same_day_and_across_days(spark):
     assert np.isnan(h1[0]) and h1[1:] == [-2, -1, -4]
 
 
-@pytest.mark.parametrize("block_rows", [1 << 16, 4])
-def test_observed_changes_match_a_plain_window(spark, monkeypatch, block_rows):
-    # a small block size sends the days with copies through the split path
-    monkeypatch.setattr(changes_module, "OBS_BLOCK_ROWS", block_rows)
+def test_observed_changes_match_a_plain_window(spark):
     rng = np.random.default_rng(3)
     rows, rid = [], 0
     for st in ("A", "B"):
@@ -170,7 +166,9 @@ def test_observed_changes_match_a_plain_window(spark, monkeypatch, block_rows):
                 t = None if rng.random() < 0.1 else float(rng.integers(30, 40))
                 rows.append((rid, st, dt.datetime(2019, 1, 1) + dt.timedelta(hours=h), t))
                 rid += 1
-    rows += [(rid + i, "C", dt.datetime(2019, 1, 1), 5.0) for i in range(30)]
+    # many copies with ids spread through the feed, of a value and of a missing one
+    rows += [(rid + 70_001 * i, "C", dt.datetime(2019, 1, 1, i % 2), (5.0, None)[i % 2]) for i in range(60)]
+    rows += [(rid + 70_001 * i + 1, "C", dt.datetime(2019, 1, 1, 2), 7.0 + i // 40) for i in range(60)]
     df = spark.createDataFrame(rows, "rec_id long, stationcode string, ept timestamp_ntz, temp double")
     got = observed_changes(df, 9).toPandas().set_index("rec_id").sort_index()
     pdf = df.toPandas().sort_values(["stationcode", "ept", "temp", "rec_id"], na_position="first")
@@ -181,6 +179,21 @@ def test_observed_changes_match_a_plain_window(spark, monkeypatch, block_rows):
         assert ((a.isna() & e.isna()) | (a == e)).all(), k
 
 
+def test_season_hour_class_and_lagged_changes(spark):
+    from forecheck.operators.features import optional_terms
+
+    hours = [(7, 0, 0), (7, 1, 1), (7, 6, 6), (7, 12, 1), (7, 19, 19), (1, 6, 0)]
+    rows = [("A", 1, dt.datetime(2019, m, 1, h), m, h, q, float(h)) for m, h, _ in hours for q in ((0, 1) if h == 12 else (0,))]
+    df = spark.createDataFrame(
+        rows, "stationcode string, daysahead int, ept timestamp_ntz, month int, hour int, fcst_quality int, abs_f_dif1 double"
+    )
+    got = sorted(optional_terms(df).collect(), key=lambda r: (r["ept"], r["fcst_quality"]))
+    assert {(r["ept"].month, r["ept"].hour, r["class_hr_season"]) for r in got} == set(hours)
+    july = [r for r in got if r["ept"].month == 7]
+    assert [r["absf_dif1_lag1"] for r in july] == [6.0, 0.0, 1.0, 6.0, 12.0, 12.0]
+    assert [r["absf_dif1_lag2"] for r in july] == [None, 6.0, 0.0, 1.0, 6.0, 12.0]
+
+
 def test_distinct_days_and_after_hour(spark):
     from forecheck.operators.daily import distinct_days
     from forecheck.operators.verify import after_hour

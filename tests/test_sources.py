@@ -107,3 +107,15 @@ def test_feature_table_scans_the_forecast_feed_once(spark, capsys):
     f.explain()
     final = capsys.readouterr().out.split("== Initial Plan ==")[0]
     assert final.count("fcst_hourly.parquet") == 1
+
+
+def test_a_new_run_replaces_the_rows_of_its_stations(spark):
+    from forecheck.sources.sinks import read_current, run_path, write_table
+
+    def write(rows):
+        df = spark.createDataFrame(rows, "stationcode string, x int")
+        write_table(df, run_path(spark, "replace_check"), ("stationcode",))
+
+    write([("QAAA", 1), ("QAAA", 2), ("QAAB", 3)])
+    write([("QAAA", 4)])
+    assert sorted((r["stationcode"], r["x"]) for r in read_current(spark, "replace_check").collect()) == [("QAAA", 4), ("QAAB", 3)]
