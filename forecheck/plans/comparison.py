@@ -15,7 +15,7 @@ from forecheck.plans import features as ft
 from forecheck.plans import models as md
 from forecheck.plans import trees
 from forecheck.session import cut_lineage
-from forecheck.settings import DEFAULT_FEATURES
+from forecheck.settings import DEFAULT_FEATURES, DEFAULT_VERIFICATION
 from forecheck.sources.sinks import run_path, write_partitions
 
 S = ["stationcode"]
@@ -151,19 +151,24 @@ def calibration_table(spark: SparkSession, data_dir: str, bins: int = 10) -> Dat
         return cut_lineage(curves.reliability(stacked, ["stationcode", "method"], bins))
 
 
-def store_scorecard(
-    spark: SparkSession,
-    data_dir: str,
-    years: str = "2018-2019",
-    sunshine: bool = True,
-    metric: str = "roc_auc",
-    dst: str = "both",
-) -> DataFrame:
-    """Write the scorecard tagged with the run settings to a new run folder,
-    partitioned by station, and return it."""
-    card = compare_models(spark, data_dir, methods=("logistic", "complement_nb", "linear_svm"))
+# Families fitted by grouped NumPy solvers, all stations in one job.
+GROUPED_FAMILIES = ("logistic", "complement_nb", "knn", "linear_svm", "rbf_svm")
+
+
+def store_scorecard(spark: SparkSession, data_dir: str, methods: tuple[str, ...] = GROUPED_FAMILIES) -> DataFrame:
+    """Write the scorecard of the linear error model and ``methods`` to a new
+    run folder, partitioned by station, and return it. Tags name the settings
+    the models were fitted with: forecast years, whether sunshine is a term,
+    the metric that tuning maximises, and that DST and standard time are both
+    included. Tree ensembles take far longer and are left out by default."""
+    card = compare_models(spark, data_dir, methods=methods)
     tagged = card.withColumns(
-        {"year": F.lit(years), "sunshine": F.lit(sunshine), "metric": F.lit(metric), "dst": F.lit(dst)}
+        {
+            "year": F.lit("-".join(str(y) for y in DEFAULT_VERIFICATION.years)),
+            "sunshine": F.lit(DEFAULT_FEATURES.sunshine),
+            "metric": F.lit("roc_auc"),
+            "dst": F.lit("both"),
+        }
     )
     write_partitions(tagged, run_path(spark, "scorecard"), ("station",))
     return tagged
