@@ -71,14 +71,16 @@ def test_logistic_gradient_vanishes_at_the_fit():
 def test_smote_rows_lie_between_bad_neighbours():
     rng = np.random.default_rng(1)
     X = rng.normal(size=(20, 3))
-    pdf = pd.DataFrame(X, columns=["x", "y", "z"]).assign(stationcode="S", _n_add=48)
+    pdf = pd.DataFrame(X, columns=["x", "y", "z"]).sort_values(["x", "y", "z"], kind="mergesort")
+    n_new = np.where(np.arange(20) < 8, 3, 2)
+    pdf = pdf.assign(stationcode="S", _block=0, _own=True, _mult=1, _start=np.arange(20), _n_new=n_new)
     out = synthesize(pdf, ["x", "y", "z"], 5, 1)
     assert len(out) == 48 and (out.fcst_quality == 1).all()
-    srt = pdf.sort_values(["x", "y", "z"], kind="mergesort")[["x", "y", "z"]].to_numpy()
-    for i, row in enumerate(out[["x", "y", "z"]].to_numpy()):
-        a = srt[i % 20]
+    srt = pdf[["x", "y", "z"]].to_numpy()
+    for i, row in zip(np.repeat(np.arange(20), n_new), out[["x", "y", "z"]].to_numpy()):
+        a = srt[i]
         d = np.sqrt(((srt - a) ** 2).sum(1))
-        d[i % 20] = np.inf
+        d[i] = np.inf
         nn = np.argsort(d, kind="mergesort")[:5]
         ok = False
         for j in nn:
