@@ -119,12 +119,12 @@ def largest_products(queries: DataFrame, vectors: DataFrame, k: int = 5) -> Data
     as doubles). Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and
     ``score``. A query isn't matched with its own id; equal scores go to the
     smaller id. Rows without an id or vector, or with a null, infinite or NaN
-    component, take no part. Rows that share an id count once. A shorter
-    vector counts as ending in zeros. Other columns are ignored.
+    component, take no part. Rows that share an id count once, with the smallest
+    of their vectors. A shorter vector counts as ending in zeros. Other columns
+    are ignored.
     """
     whole = "vec_id is not null and vector is not null and not exists(vector, x -> x is null or isnan(x) or abs(x) = double('infinity'))"
-    ask = materialize(queries.select("vec_id", "vector").filter(whole).dropDuplicates(["vec_id"]))
-    find = materialize(vectors.select("vec_id", "vector").filter(whole))
+    ask, find = (materialize(df.filter(whole).groupBy("vec_id").agg(F.min("vector").alias("vector"))) for df in (queries, vectors))
     n_ask, n_find = -(-ask.count() // QUERY_BLOCK) or 1, -(-find.count() // CANDIDATE_BLOCK) or 1
 
     def dealt(df: DataFrame, own: str, parts: int, other: str, others: int) -> DataFrame:
@@ -149,4 +149,4 @@ def largest_products(queries: DataFrame, vectors: DataFrame, k: int = 5) -> Data
         .applyInArrow(pair, "query_id long, vec_id long, score long")
     )
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return found.distinct().withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    return found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
