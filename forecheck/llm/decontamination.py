@@ -144,10 +144,10 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, window: int =
     ``n_words``, ``n_hit`` (words inside any occurrence of a window),
     ``n_items`` (items with an occurring window), ``items`` (their ids as
     sorted strings) and ``contaminated`` (``n_hit`` > 0). Repeated documents
-    and null ids keep a row each; equal items all count; other columns are
-    ignored.
+    and null ids keep a row each; equal items all count; items without an id
+    count in ``n_hit`` only; other columns are ignored.
     """
-    windows = materialize(item_windows(benchmark, window, shingle).filter("item is not null").distinct())
+    windows = materialize(item_windows(benchmark, window, shingle).distinct())
     index = materialize(rarest_shingles(windows, shingle_counts(documents, windows)))
     scanned = materialize(_candidates(documents, index, window).withColumn("row", F.monotonically_increasing_id()))
     near = scanned.filter(F.size("places") > 0).select("row", "n_words", F.explode("places").alias("p")).select("row", "n_words", "p.*")
