@@ -5,11 +5,14 @@ Every job takes a session and the folder, and returns one DataFrame.
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecheck.llm import context_mixing, decontamination, mixing, near_duplicates, personal_data, perspectives, quality, top_products, url_rules, web_archives
-from forecheck.llm.shared import read_table
+from forecheck.llm import context_mixing, decontamination, mixing, near_duplicates, personal_data, perspectives, quality, token_files, top_products, url_rules, web_archives
+from forecheck.llm.shared import read_table, shared_dir
 
 #: Hosts and path prefixes with their verdicts.
 URL_RULES = (
@@ -79,3 +82,11 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document come from benchmark items, and from which."""
     found = decontamination.find_contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
     return found.select("doc_id", "n_words", "n_hit", "n_items", F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated")
+
+
+def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents written as token ids, and what their files hold: where each
+    document starts, its length and checksum. The tokenizer's folder is that of ``TOKENIZER_DIR``."""
+    folder = f"{shared_dir(spark)}/tokens-{uuid.uuid4().hex}"
+    token_files.write_token_files(read_table(spark, data_dir, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), folder)
+    return token_files.token_index(spark, folder, checksums=True)
