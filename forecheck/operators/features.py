@@ -84,14 +84,15 @@ def optional_terms(features: DataFrame, n_lags: int = 4) -> DataFrame:
     )
 
 
-def feature_table(changes: DataFrame, spec: FeatureSpec = DEFAULT_FEATURES) -> DataFrame:
-    """Feature rows from verification rows that carry forecast changes."""
+def feature_table(changes: DataFrame, spec: FeatureSpec = DEFAULT_FEATURES, scored_only: bool = True) -> DataFrame:
+    """Feature rows from verification rows that carry forecast changes. Rows
+    without an observed error are dropped first, unless ``scored_only`` is off."""
     # Station, horizon and date are never NULL on verification rows (the
     # loaders set such rows aside); stating it gives the hourly rows and the
     # daily rollup joined back onto them the same plan, so the forecast
     # shuffle underneath is built once.
     keys_present = F.col("stationcode").isNotNull() & F.col("daysahead").isNotNull() & F.col("date").isNotNull()
-    v = changes.filter(F.col("abs_err").isNotNull() & keys_present)
+    v = changes.filter(F.col("abs_err").isNotNull() & keys_present if scored_only else keys_present)
     weather = daily_op.daily_weather_aggs()
     aggs = {"daily_f_range": daily_op.daily_range()}
     aggs.update({f"abs_f_dif{k}_avg": F.avg(f"abs_f_dif{k}") for k in LAGS})
