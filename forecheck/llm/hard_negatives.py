@@ -4,9 +4,9 @@ For an anchor, its positives are the nearest rows of its own label. A hard
 negative scores a little below a positive, but has another label. Scores are
 inner products, so each component of a vector adds its own share, and Fagin's
 threshold algorithm applies (Fagin, Lotem and Naor, 2003): candidates are listed in order of each
-component; the lists are read side by side, from the end that the sign of the
-anchor's component prefers; whatever comes up is scored in full. No row not yet
-seen can score more than the values last read give together.
+component; the lists are read side by side; whatever comes up is scored in full. No row not yet
+seen can score more than the values last read give together, at the end of each list that the sign of the
+anchor's component prefers.
 
 Anchors and candidates are dealt to blocks, and each pair of blocks is searched
 on its own.
@@ -23,7 +23,7 @@ from forecheck.llm.shared import materialize
 
 ANCHOR_BLOCK = 512
 CANDIDATE_BLOCK = 8192
-#: Rows read from each list before the threshold is compared for the first time.
+#: Rows read from each end of a list before thresholds are compared for the first time.
 FIRST_READ = 16
 
 
@@ -33,37 +33,51 @@ class SortedLists:
     def __init__(self, vectors: np.ndarray, ids: np.ndarray):
         self.vectors, self.ids = vectors, ids
         self.order = np.argsort(vectors, axis=0, kind="stable")
+        self.sorted = np.take_along_axis(vectors, self.order, 0)
 
-    def best(self, anchor: np.ndarray, windows: np.ndarray, k: int, barred: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
-        """For each window, a row of a least and a largest score times 100, the
-        ids and scores of the ``k`` best candidates in it that aren't ``barred``; ties go to smaller ids."""
+    def best(self, anchors: np.ndarray, windows: list[np.ndarray], k: int, barred: list[np.ndarray]) -> list[list[tuple[np.ndarray, np.ndarray]]]:
+        """For each anchor and each of its windows, rows of a least and a largest score times 100, the ids and
+        scores of the ``k`` best candidates in it that aren't ``barred``; ties go to smaller ids.
+
+        The anchors read the lists together, from both ends, until each has what it needs.
+        """
         n = len(self.ids)
-        used = np.flatnonzero(anchor)
-        order = np.where(anchor[used] > 0, self.order[::-1, used], self.order[:, used])
-        scores = np.full(n, np.nan)
-        done, depth = 0, FIRST_READ
-        while True:
-            depth = min(depth, n)
+        above, below = np.maximum(anchors, 0), np.minimum(anchors, 0)
+        scores = np.full((len(anchors), n), np.nan)
+        seen = np.zeros(n, bool)
+        active = np.arange(len(anchors))
+        done, depth = 0, min(FIRST_READ, n)
+        while len(active):
             read = np.zeros(n, bool)
-            read[order[done:depth].ravel()] = True
-            if not len(used):
-                read[:] = True
-            new = np.flatnonzero(read & np.isnan(scores))
-            scores[new] = self.vectors[new] @ anchor
-            if depth == n or not len(used):
-                break
-            threshold = float(self.vectors[order[depth - 1], used] @ anchor[used])
-            seen = np.sort(scores[~barred & ~np.isnan(scores)])
-            # the k-th best score of each window so far, or else its lower end
-            last = np.searchsorted(100 * seen, windows[:, 1], "right")
-            kth = np.where(last >= k, seen[np.maximum(last - k, 0)] if len(seen) else -np.inf, -np.inf)
-            if (100 * threshold < np.maximum(100 * kth, windows[:, 0])).all():
+            read[self.order[done:depth]] = True
+            read[self.order[n - depth : n - done]] = True
+            new = np.flatnonzero(read & ~seen)
+            seen[new] = True
+            scores[np.ix_(active, new)] = anchors[active] @ self.vectors[new].T
+            if seen.all():
                 break
-            done, depth = depth, 2 * depth
+            # no unseen row is beyond the last values read, at either end
+            thresholds = above[active] @ self.sorted[n - depth] + below[active] @ self.sorted[depth - 1]
+            active = active[[100 * t >= self._needed(scores[a], windows[a], k, seen & ~barred[a]) for a, t in zip(active, thresholds)]]
+            done, depth = depth, min(4 * depth, n)
+        return [self._inside(*x, k) for x in zip(scores, windows, barred)]
+
+    @staticmethod
+    def _needed(scores: np.ndarray, windows: np.ndarray, k: int, known: np.ndarray) -> float:
+        """The score times 100 from which an unseen row would matter: a window's k-th best so far, or its lower end."""
+        found = np.sort(scores[known])
+        last = np.searchsorted(100 * found, windows[:, 1], "right")
+        kth = np.array([100 * found[i - k] if i >= k else -np.inf for i in last])
+        return float(np.maximum(kth, windows[:, 0]).min())
+
+    def _inside(self, scores: np.ndarray, windows: np.ndarray, barred: np.ndarray, k: int) -> list[tuple[np.ndarray, np.ndarray]]:
+        free = np.flatnonzero(~barred & (100 * scores >= windows[:, 0].min()))
+        free = free[np.lexsort((self.ids[free], -scores[free]))]
+        rising = -100 * scores[free]
         out = []
         for least, most in windows:
-            inside = np.flatnonzero(~barred & (100 * scores >= least) & (100 * scores <= most))
-            top = inside[np.lexsort((self.ids[inside], -scores[inside]))[:k]]
+            top = free[np.searchsorted(rising, -most) :][:k]
+            top = top[100 * scores[top] >= least]
             out.append((self.ids[top], scores[top].astype(np.int64)))
         return out
 
@@ -104,16 +118,14 @@ def _positives(k: int):
 
     def search(anchors: pa.Table, rows: pa.Table):
         ids, labels, vectors = _columns(rows)
-        lists: dict[int, SortedLists] = {}
-        everything = np.array([[-np.inf, np.inf]])
-        for own, label, anchor in zip(*_columns(anchors)):
-            if label not in lists:
-                same = labels == label
-                lists[label] = SortedLists(vectors[same], ids[same])
-            among = lists[label]
-            if len(among.ids):
-                for found, score in zip(*among.best(anchor, everything, k, among.ids == own)[0]):
-                    yield own, found, score
+        own, own_labels, own_vectors = _columns(anchors)
+        for label in np.intersect1d(own_labels, labels):
+            same, asking = labels == label, np.flatnonzero(own_labels == label)
+            lists = SortedLists(vectors[same], ids[same])
+            everything = [np.array([[-np.inf, np.inf]])] * len(asking)
+            found = lists.best(own_vectors[asking], everything, k, [lists.ids == i for i in own[asking]])
+            for anchor, [(near, scores)] in zip(own[asking], found):
+                yield from zip([anchor] * len(near), near, scores)
 
     return search
 
@@ -122,17 +134,19 @@ def _negatives(k: int, least: int, most: int):
     """For each positive, the ``k`` best rows of other labels in its window."""
 
     def search(anchors: pa.Table, rows: pa.Table):
+        # a window without room has no negatives
+        pairs = [[p for p in x if least * p["positive_score"] <= most * p["positive_score"]] for x in anchors["positives"].to_pylist()]
+        asking = [i for i, x in enumerate(pairs) if x]
+        if not asking:
+            return
         ids, labels, vectors = _columns(rows)
-        lists = SortedLists(vectors, ids)
-        positives = anchors["positives"].to_pylist()
-        for own, label, anchor, pairs in zip(*_columns(anchors), positives):
-            # a window without room has no negatives
-            pairs = [p for p in pairs if least * p["positive_score"] <= most * p["positive_score"]]
-            if pairs:
-                windows = np.array([[least * p["positive_score"], most * p["positive_score"]] for p in pairs], float)
-                for pair, found in zip(pairs, lists.best(anchor, windows, k, labels == label)):
-                    for negative, score in zip(*found):
-                        yield own, pair["positive_id"], negative, pair["positive_score"], score
+        own, own_labels, own_vectors = _columns(anchors)
+        windows = [np.array([[least * p["positive_score"], most * p["positive_score"]] for p in pairs[i]], float) for i in asking]
+        found = SortedLists(vectors, ids).best(own_vectors[asking], windows, k, [labels == own_labels[i] for i in asking])
+        for i, per_window in zip(asking, found):
+            for pair, (negatives, scores) in zip(pairs[i], per_window):
+                for negative, score in zip(negatives, scores):
+                    yield own[i], pair["positive_id"], negative, pair["positive_score"], score
 
     return search
 

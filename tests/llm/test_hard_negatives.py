@@ -46,21 +46,21 @@ def test_shorter_vectors_and_no_rows(spark):
     assert hn.hard_negatives(table, table.limit(0)).count() == 0
 
 
-def test_lists_are_left_when_the_threshold_falls(monkeypatch):
+def test_lists_are_left_when_the_threshold_falls():
     r = np.random.default_rng(1)
     vectors = r.integers(-5, 6, (5000, 4)).astype(float)
     vectors[:20] *= 50  # far better than the others
-    read = []
+    scored = []
 
     class Counted(np.ndarray):
         def __getitem__(self, key):
-            if isinstance(key, np.ndarray):
-                read.append(key.size)
-            return super().__getitem__(key)
+            scored.append(len(key))
+            return np.asarray(super().__getitem__(key))
 
     lists = hn.SortedLists(vectors, np.arange(5000))
     lists.vectors = vectors.view(Counted)
-    anchor = np.array([3.0, -2.0, 1.0, 4.0])
-    ids, scores = lists.best(anchor, np.array([[-np.inf, np.inf]]), 3, np.zeros(5000, bool))[0]
-    assert ids.tolist() == np.lexsort((np.arange(5000), -(vectors @ anchor)))[:3].tolist()
-    assert sum(read) < 1000
+    anchors = np.array([[3.0, -2.0, 1.0, 4.0], [1.0, 0.0, -2.0, 1.0]])
+    found = lists.best(anchors, [np.array([[-np.inf, np.inf]])] * 2, 3, [np.zeros(5000, bool)] * 2)
+    for anchor, [(ids, _)] in zip(anchors, found):
+        assert ids.tolist() == np.lexsort((np.arange(5000), -(vectors @ anchor)))[:3].tolist()
+    assert sum(scored) < 1000
