@@ -199,7 +199,7 @@ def _fit(Xt, yt, mt, Xe, method: Method, params: dict, target=None):
 
 def fit_and_score(pdf: pd.DataFrame, method: Method, features: list[str]) -> pd.DataFrame:
     """Fit one model on the group's training rows and score its eval rows."""
-    params = {**method.defaults, **_params(pdf)}
+    params = {**method.defaults, **group_params(pdf)}
     mask = params.get("features")
     cols = [c for c in features if mask is None or c in str(mask).split(",")]
     train = pdf[pdf["_role"] == 0]
@@ -220,18 +220,28 @@ def fit_and_score(pdf: pd.DataFrame, method: Method, features: list[str]) -> pd.
     return out.assign(score=score, margin=margin)
 
 
+#: Slope of the probability's log-odds where margins don't rank rows.
+LEAST_SLOPE = 1e-6
+
+
 def sigmoid_coefficients(pdf: pd.DataFrame) -> pd.DataFrame:
     """Platt scaling of one station: a and b of p = 1 / (1 + exp(a m + b))
-    from margins ``margin`` and labels ``fcst_quality`` (weights ``_mult``)."""
+    from margins ``margin`` and labels ``fcst_quality`` (weights ``_mult``). a
+    is below 0, so that p rises with the margin."""
     m = pdf["margin"].to_numpy(float)
     y = pdf["fcst_quality"].to_numpy(float)
     w = pdf["_mult"].to_numpy(float)
     X = np.column_stack([m, np.ones_like(m)])
     beta = _newton(X, y, w, 1e6, "logistic")
+    if beta[0] < LEAST_SLOPE:
+        # margins that say nothing, or the opposite: all but the overall share of bad rows is dropped
+        share = np.clip(np.average(y, weights=w), 1e-6, 1 - 1e-6)
+        beta = np.array([LEAST_SLOPE, np.log(share / (1 - share))])
     return pd.DataFrame({"stationcode": [pdf["stationcode"].iloc[0]], "a": [-beta[0]], "b": [-beta[1]]})
 
 
-def _params(pdf: pd.DataFrame) -> dict:
+def group_params(pdf: pd.DataFrame) -> dict:
+    """The settings in a group's column ``_params``, numbers as such."""
     p = pdf["_params"].iloc[0] if len(pdf) else {}
     if isinstance(p, (list, tuple, np.ndarray)):
         p = dict(p)

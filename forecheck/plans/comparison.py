@@ -16,7 +16,7 @@ from forecheck.plans import models as md
 from forecheck.plans import trees
 from forecheck.session import cut_lineage
 from forecheck.settings import DEFAULT_FEATURES, DEFAULT_VERIFICATION
-from forecheck.sources.sinks import run_path, write_partitions
+from forecheck.sources.sinks import write_run
 
 S = ["stationcode"]
 SCORECARD_COLUMNS = [
@@ -170,6 +170,5 @@ def store_scorecard(spark: SparkSession, data_dir: str, methods: tuple[str, ...]
             "dst": F.lit("both"),
         }
     )
-    write_partitions(tagged, run_path(spark, "scorecard"), ("station",))
-    return tagged
+    return write_run(tagged, "scorecard", ("station",), tagged.select("station")).select(tagged.columns)
 

@@ -14,7 +14,7 @@ from forecheck.operators.trends import fit_lines, pair_density
 from forecheck.plans import inputs
 from forecheck.settings import DEFAULT_VERIFICATION, VerificationSettings
 from forecheck.sources.feeds import read_table, typed_observations_with_id
-from forecheck.sources.sinks import run_path, write_table
+from forecheck.sources.sinks import write_run
 
 SH = ["stationcode", "daysahead"]
 LAGS = range(1, DEFAULT_VERIFICATION.max_lag + 1)
@@ -215,6 +215,11 @@ def cohort_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     return j.select("cohort", *d.columns)
 
 
+def _stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every station in the forecast feed."""
+    return inputs.forecasts(spark, data_dir).select("stationcode").distinct()
+
+
 def extreme_days_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pick the cohorts of days, write every hourly verification row of each
     selected day with the day's mean error, partitioned by station and cohort,
@@ -225,7 +230,7 @@ def extreme_days_export(spark: SparkSession, data_dir: str) -> DataFrame:
     day_mae = cohorts.select(
         "cohort", *daily_op.DAY, round_half_even(F.col("daily_mae"), 2).alias("day_mae")
     ).distinct()
-    written = write_table(day_mae.join(v, daily_op.DAY, "inner"), run_path(spark, "extreme_days"), ("stationcode", "cohort"))
+    written = write_run(day_mae.join(v, daily_op.DAY, "inner"), "extreme_days", ("stationcode", "cohort"), _stations(spark, data_dir))
     return written.select("cohort", *daily_op.DAY, "day_mae").distinct()
 
 
@@ -238,7 +243,7 @@ def extreme_hours_export(spark: SparkSession, data_dir: str) -> DataFrame:
     hours = ext.extreme_hours(v).select("cohort", *SH, F.col("ept").alias("anchor_ept"), "date").distinct()
     day = v.groupBy(*daily_op.DAY).agg(round_half_even(F.avg("abs_err"), 2).alias("day_mae"))
     paired = hours.join(day, daily_op.DAY, "inner").join(v, daily_op.DAY, "inner")
-    written = write_table(paired, run_path(spark, "extreme_hours"), ("stationcode", "cohort"))
+    written = write_run(paired, "extreme_hours", ("stationcode", "cohort"), _stations(spark, data_dir))
     return written.select("cohort", *SH, "anchor_ept", "date", "day_mae").distinct()
 
 

@@ -140,3 +140,18 @@ def test_knn_blocks_of_rows_to_score_leave_scores_unchanged(spark):
     assert len(small) == len(whole) == 2 * (240 + 60)
     assert (small[keys] == whole[keys]).all().all()
     assert np.allclose(small.score.to_numpy(), whole.score.to_numpy())
+
+
+def test_calibrated_scores_rise_with_the_margin():
+    import numpy as np
+    import pandas as pd
+
+    from forecheck.operators.small_models import sigmoid_coefficients
+
+    margin = np.linspace(-2, 2, 41)
+    for bad in (margin > 0.3, margin < 0.3, np.arange(41) % 2 == 0):
+        rows = pd.DataFrame({"stationcode": "AAAA", "margin": margin, "fcst_quality": bad.astype(int), "_mult": 1})
+        [fit] = sigmoid_coefficients(rows).itertuples()
+        p = 1 / (1 + np.exp(fit.a * margin + fit.b))
+        assert fit.a < 0 and (np.diff(p) >= 0).all()
+        assert abs(p.mean() - bad.mean()) < 0.02

@@ -110,12 +110,18 @@ def test_feature_table_scans_the_forecast_feed_once(spark, capsys):
 
 
 def test_a_new_run_replaces_the_rows_of_its_stations(spark):
-    from forecheck.sources.sinks import read_current, run_path, write_table
+    from forecheck.sources.sinks import read_current, write_run
 
-    def write(rows):
+    def write(rows, *stations):
         df = spark.createDataFrame(rows, "stationcode string, x int")
-        write_table(df, run_path(spark, "replace_check"), ("stationcode",))
+        written = write_run(df, "replace_check", ("stationcode",), spark.createDataFrame([(s,) for s in stations], "stationcode string"))
+        assert sorted(map(tuple, written.select("stationcode", "x").collect())) == rows
 
-    write([("QAAA", 1), ("QAAA", 2), ("QAAB", 3)])
-    write([("QAAA", 4)])
-    assert sorted((r["stationcode"], r["x"]) for r in read_current(spark, "replace_check").collect()) == [("QAAA", 4), ("QAAB", 3)]
+    def current():
+        return sorted((r["stationcode"], r["x"]) for r in read_current(spark, "replace_check").collect())
+
+    write([("007", 5), ("QAAA", 1), ("QAAA", 2), ("QAAB", 3)], "007", "QAAA", "QAAB")
+    write([("QAAA", 4)], "QAAA")
+    assert current() == [("007", 5), ("QAAA", 4), ("QAAB", 3)]
+    write([("QAAA", 6)], "QAAA", "QAAB")  # nothing new for QAAB
+    assert current() == [("007", 5), ("QAAA", 6)]
