@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -28,8 +29,35 @@ REMEMBERED = 500_000
 LONGEST_REMEMBERED = 64
 #: White space and the run of other characters after it. No token reaches over the end of such a piece.
 PIECE = re.compile(r"\s*\S+|\s+")
-#: Nor over the end of a Latin letter before one of these marks.
-MARKED = re.compile(r".*[A-Za-zÀ-ÖØ-öø-ÿ][.,;:!?]", re.DOTALL)
+#: Nor does one over the end of a letter before a mark.
+LETTERS = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyzäöüßàâçèéêëîïôùûáíóúñ")
+MARKS = frozenset(".,;:!?")
+#: Byte-level models write a byte as the character of its number if that is visible, and the others as those from 256 on.
+VISIBLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+BYTES = {b: 256 + i for i, b in enumerate(sorted(set(range(256)) - VISIBLE))}
+SPACE = chr(BYTES[32])
+
+
+class Pieces(dict):
+    """The token ids of pieces of text, as bytes of 32-bit integers. A new piece is encoded when it is asked for."""
+
+    def __init__(self, library):
+        self.library, self.model = library, library.model
+
+    def __missing__(self, piece: str) -> bytes:
+        word = piece[1:] if piece[0] == " " else piece
+        if word.isalpha() and (word.isascii() or max(word) <= "ÿ"):  # nothing to split: the model takes its bytes as they are
+            written = piece.replace(" ", SPACE) if word.isascii() else piece.encode().decode("latin-1").translate(BYTES)
+            ids = array("i", [t.id for t in self.model.tokenize(written)]).tobytes()
+        elif piece[-1] in MARKS and piece[-2:-1] in LETTERS:
+            ids = self[piece[:-1]] + self[piece[-1]]
+        elif piece[0] == "\n" and piece[1:2].isalpha():
+            ids = self["\n"] + self[piece[1:]]
+        else:
+            ids = array("i", self.library.encode(piece, add_special_tokens=False).ids).tobytes()
+        if len(piece) <= LONGEST_REMEMBERED:
+            self[piece] = ids
+        return ids
 
 
 class Encoder:
@@ -40,31 +68,14 @@ class Encoder:
     def __init__(self, tokenizer: str):
         from tokenizers import Tokenizer
 
-        self.library = Tokenizer.from_str(tokenizer)
-        self.library.encode_special_tokens = True
-        self.known: dict[str, bytes] = {}
-
-    def _learn(self, pieces: set[str]) -> None:
-        new = [p for p in pieces if p not in self.known]
-        for piece, found in zip(new, self.library.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[piece] = np.array(found.ids, "<i4").tobytes()
+        library = Tokenizer.from_str(tokenizer)
+        library.encode_special_tokens = True
+        self.pieces = Pieces(library)
 
     def encode(self, text: str) -> bytes:
-        pieces = PIECE.findall(text)
-        new = {p for p in set(pieces) if p not in self.known}
-        if new:
-            if len(self.known) + 2 * len(new) > REMEMBERED:
-                self.known.clear()
-                new = set(pieces)
-            marked = {p for p in new if MARKED.fullmatch(p)}
-            self._learn((new - marked) | {p[:-1] for p in marked} | {p[-1] for p in marked})
-            for p in marked:
-                self.known[p] = self.known[p[:-1]] + self.known[p[-1]]
-        ids = b"".join(map(self.known.__getitem__, pieces))
-        for p in new:
-            if len(p) > LONGEST_REMEMBERED:
-                del self.known[p]
-        return ids
+        if len(self.pieces) > REMEMBERED:
+            self.pieces.clear()
+        return b"".join(map(self.pieces.__getitem__, PIECE.findall(text)))
 
 
 @lru_cache(maxsize=1)
