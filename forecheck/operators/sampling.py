@@ -80,16 +80,6 @@ def class_weights(split: DataFrame, group_cols: list[str], label: str = LABEL) -
     )
 
 
-def with_weights(split: DataFrame, group_cols: list[str], mode: str | None, label: str = LABEL) -> DataFrame:
-    """Add ``weight``: balanced, ratio or 1, from the training rows' class counts."""
-    if mode is None:
-        return split.withColumn("weight", F.lit(1.0))
-    w = class_weights(split, group_cols, label)
-    col = "weight_balanced" if mode == "balanced" else "weight_ratio"
-    w = w.select(*group_cols, label, F.col(col).alias("weight"))
-    return split.join(w, [*group_cols, label], "left").withColumn("weight", F.coalesce(F.col("weight"), F.lit(1.0)))
-
-
 def quantile_bins(split: DataFrame, terms: list[str], group_cols: list[str], bins: int = 5) -> DataFrame:
     """Bin number of every term: the count of distinct training-row quantile
     edges (at 1/bins, 2/bins, ...) that are <= the value. The exact percentile

@@ -3,8 +3,8 @@ cross-validation, and score the test rows.
 
 Linear, logistic, support-vector and nearest-neighbour models run through
 :mod:`forecheck.operators.small_models` (every station, candidate and fold in
-one job); complement naive Bayes is closed-form sums; the tree ensembles use
-MLlib (:mod:`forecheck.plans.trees`).
+one job); complement naive Bayes is closed-form sums; tree ensembles are in
+:mod:`forecheck.plans.trees`.
 """
 
 from __future__ import annotations
@@ -220,10 +220,3 @@ def complement_nb_model(spark: SparkSession, data_dir: str, alpha: float = 1.0,
     return test.select(
         "stationcode", "ept", "fcst_quality", score.alias("score"), (F.col("_j1") > F.col("_j0")).cast("int").alias("prediction")
     )
-
-
-def test_auroc(scored: DataFrame) -> DataFrame:
-    """AUROC of a model's test scores per station."""
-    s = scored.withColumn("label", F.col("fcst_quality"))
-    return curves.auroc(curves.threshold_counts(s, S), S)
-
