@@ -147,3 +147,11 @@ FROM station_ref s
 LEFT JOIN no ON no.stationcode = s.stationcode
 LEFT JOIN nf ON nf.stationcode = s.stationcode
 LEFT JOIN nv ON nv.stationcode = s.stationcode"""
+
+SETTLED_OBSERVATIONS_SQL = f"""WITH o AS (
+  SELECT rec_id, stationcode, {_parsed("ept")} AS ept, {", ".join(_MEAS)} FROM obs_hourly
+  WHERE stationcode IS NOT NULL AND {_parsed("ept")} IS NOT NULL
+)
+SELECT stationcode, ept, rec_id, {", ".join(_MEAS)},
+       first_value(temp) OVER (PARTITION BY stationcode, ept ORDER BY rec_id) AS first_temp
+FROM o QUALIFY row_number() OVER (PARTITION BY stationcode, ept ORDER BY rec_id DESC) = 1"""
