@@ -31,6 +31,21 @@ def unpacked(data: bytes, size: int) -> np.ndarray:
     return np.ascontiguousarray(planes.T).view("<u8").reshape(-1)
 
 
+def squeezed(text: bytes) -> bytes:
+    """``text`` compressed, after its length."""
+    return len(text).to_bytes(8, "little") + pa.compress(text, "zstd", asbytes=True)
+
+
+def restored(data: bytes) -> bytes:
+    return pa.decompress(data[8:], int.from_bytes(data[:8], "little"), "zstd", asbytes=True)
+
+
+def runs(of: np.ndarray) -> list[tuple[int, int, int]]:
+    """Each value of ``of``, which is in order, with the start and end of its run."""
+    values, starts = np.unique(of, return_index=True)
+    return list(zip(values.tolist(), starts.tolist(), [*starts[1:].tolist(), len(of)]))
+
+
 def added_up(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct keys in order, the sum of their counts, and each key's place among them."""
     order = np.argsort(keys)
@@ -43,15 +58,10 @@ def added_up(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return ordered[first], np.add.reduceat(counts[order], first) if len(keys) else counts, place
 
 
-def requests(block: int, keys: np.ndarray, counts: np.ndarray, ranges: int) -> pa.RecordBatch:
-    """Rows that ask for the totals of a block's distinct ``keys``, which are in order."""
-    of = (keys >> np.uint64(KEY_BITS - 24)).astype(np.int64) * ranges >> 24
-    bounds = np.searchsorted(of, np.arange(ranges + 1))
-    rows = [
-        {"block": block, "range": r, "size": b - a, "keys": packed(np.diff(keys[a:b], prepend=np.uint64(0))), "counts": packed(counts[a:b])}
-        for r, (a, b) in enumerate(zip(bounds[:-1].tolist(), bounds[1:].tolist()))
-        if b > a
-    ]
+def requests(block: int, keys: np.ndarray, counts: np.ndarray, ranges: int, bits: int = KEY_BITS) -> pa.RecordBatch:
+    """Rows that ask for the totals of a block's distinct ``keys`` of so many ``bits``, which are in order."""
+    of = (keys >> np.uint64(bits - 24)).astype(np.int64) * ranges >> 24
+    rows = [{"block": block, "range": r, "size": b - a, "keys": packed(np.diff(keys[a:b], prepend=np.uint64(0))), "counts": packed(counts[a:b])} for r, a, b in runs(of)]
     return pa.RecordBatch.from_pylist(rows, REQUEST)
 
 
