@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Bits of a context's hash.
-KEY_BITS = 48
+KEY_BITS = 40
 #: Contexts that blocks list in a range, about.
 RANGE = 1 << 22
 REQUEST = pa.schema([("block", pa.int64()), ("range", pa.int64()), ("size", pa.int64()), ("keys", pa.binary()), ("counts", pa.binary())])
