@@ -2,8 +2,8 @@
 
 A rule such as ``block example.com/en/`` fits the host, all its subdomains and
 every path that starts with the rule's. Each URL is turned into the canonical
-forms that a fitting rule could have: every suffix of its host with every
-path prefix as long as some rule's path. A blocked Bloom filter over the rules
+forms that a fitting rule could have: every suffix of its host with as many
+labels as some rule's host, with every path prefix as long as some rule's path. A blocked Bloom filter over the rules
 (Putze, Sanders and Singler, 2007) passes the forms that may be listed, and a
 hash join with the rules themselves removes its false positives.
 """
@@ -15,9 +15,12 @@ from pyspark.sql import functions as F
 
 from forecheck.llm.shared import sent_whole
 
-#: 64-bit blocks of the filter; each key sets up to four bits of one block. 4,096 blocks suit some 20,000 rules.
-BLOCKS = 4096
+#: Each key sets up to so many bits of one 64-bit block of the filter.
 BITS = 4
+#: Rules per block of the filter, about: one in some 200 unlisted keys passes.
+LOAD = 5
+#: Blocks of the largest filter (8 MB). With more rules than suit it, more unlisted keys pass on to the join.
+MOST_BLOCKS = 1 << 20
 
 
 def url_host(url: Column) -> Column:
@@ -34,8 +37,8 @@ def _lower_ascii(text: Column) -> Column:
     return F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
 
-def _block(key: Column) -> Column:
-    return F.pmod(F.xxhash64(key), F.lit(BLOCKS)).cast("int")
+def _block(key: Column, blocks: int | Column) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(blocks)).cast("int")
 
 
 def _mask(key: Column) -> Column:
@@ -49,15 +52,15 @@ def _mask(key: Column) -> Column:
 
 
 def bloom_filter(keys: DataFrame) -> Column:
-    """The filter over ``keys.key`` as a constant array of ``BLOCKS`` longs,
-    whatever the number of keys: 32 KB on the driver."""
-    blocks = dict(keys.select(_block(F.col("key")).alias("b"), _mask(F.col("key")).alias("m")).groupBy("b").agg(F.bit_or("m")).collect())
-    return F.from_json(F.lit("[" + ",".join(str(blocks.get(b, 0)) for b in range(BLOCKS)) + "]"), "array<bigint>")
+    """The filter over ``keys.key`` as a constant array of longs, as many as suit the number of keys."""
+    size = min(max(keys.count() // LOAD, 64), MOST_BLOCKS)
+    blocks = dict(keys.select(_block(F.col("key"), size).alias("b"), _mask(F.col("key")).alias("m")).groupBy("b").agg(F.bit_or("m")).collect())
+    return F.from_json(F.lit("[" + ",".join(str(blocks.get(b, 0)) for b in range(size)) + "]"), "array<bigint>")
 
 
 def maybe_listed(key: Column, bloom: Column) -> Column:
     """False only for keys that are surely not in the filter."""
-    return F.element_at(bloom, _block(key) + 1).bitwiseAND(_mask(key)) == _mask(key)
+    return F.element_at(bloom, _block(key, F.size(bloom)) + 1).bitwiseAND(_mask(key)) == _mask(key)
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> DataFrame:
@@ -78,9 +81,9 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     )
     bloom = bloom_filter(rules)
     lengths = [r[0] for r in rules.select(F.length("rule_path")).distinct().orderBy(F.length("rule_path")).collect()]
-    labels = F.split("host", r"\.")
-    places = F.sequence(F.lit(1), F.size(labels))
-    suffixes = F.transform(places, lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
+    # a fitting suffix has as many labels as some rule's host; a host with fewer labels gives itself, once
+    depths = [r[0] for r in rules.select(F.size(F.split("rule_host", r"\.")).alias("n")).distinct().orderBy("n").collect()]
+    suffixes = F.array_distinct(F.array(*[F.substring_index("host", ".", -n) for n in depths]).cast("array<string>"))
     forms = F.flatten(
         F.transform(
             suffixes,
