@@ -17,6 +17,7 @@ counts per combination of kind, votes and form, a few dozen rows.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -65,16 +66,46 @@ def _matches(text: Column, pattern: str) -> Column:
         lambda x, after: F.struct(x["skip"].alias("skip"), x["before"].alias("before"), x["match"].alias("match"), F.left(after, F.lit(1)).alias("after")),
     )
     rows = F.filter(rows, lambda x: x["match"].isNotNull())
-    row = "struct<start:int,end:int,match:string,before:string,after:string>"
-    empty = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{row}>").alias("spans"))
 
-    def step(state: Column, x: Column) -> Column:
-        start = state["at"] + x["skip"]
+    def step(at: Column, x: Column) -> tuple[Column, Column]:
+        start = at + x["skip"]
         end = start + F.length(x["match"])
-        span = F.struct(start.alias("start"), end.alias("end"), x["match"].alias("match"), x["before"].alias("before"), x["after"].alias("after"))
-        return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
+        return end, F.array(F.struct(start.alias("start"), end.alias("end"), x["match"].alias("match"), x["before"].alias("before"), x["after"].alias("after")))
 
-    return F.aggregate(rows, empty, step, lambda s: s["spans"])
+    return _scanned(rows, "struct<start:int,end:int,match:string,before:string,after:string>", step)
+
+
+#: Items of an array that are gone through together.
+SLICE = 512
+
+
+def _named(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once, however often it is used."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
+def _scanned(items: Column, kind: str, step: Callable[[Column, Column], tuple[Column, Column]]) -> Column:
+    """What ``step`` gives for each item in order, joined to one array of ``kind``.
+
+    ``step`` takes the position so far and the item, and returns the next
+    position and an array. Adding to an array copies it, so items are gone
+    through in slices, whose results are joined at the end of each slice.
+    """
+    empty = F.array().cast(f"array<{kind}>")
+
+    def add(state: Column, x: Column) -> Column:
+        at, out = step(state["at"], x)
+        return F.struct(at.alias("at"), F.concat(state["out"], out).alias("out"))
+
+    def add_slice(state: Column, part: Column) -> Column:
+        done = F.aggregate(part, F.struct(state["at"].alias("at"), empty.alias("out")), add)
+        return _named(done, lambda d: F.struct(d["at"].alias("at"), F.concat(state["out"], d["out"]).alias("out")))
+
+    def slices(x: Column) -> Column:
+        starts = F.when(F.size(x) > 0, F.sequence(F.lit(1), F.size(x), F.lit(SLICE))).otherwise(F.array().cast("array<int>"))
+        return F.transform(starts, lambda i: F.slice(x, i, SLICE))
+
+    return F.aggregate(_named(items, slices), F.struct(F.lit(0).alias("at"), empty.alias("out")), add_slice, lambda s: s["out"])
 
 
 def _digits(match: Column) -> Column:
@@ -211,7 +242,7 @@ def _in_order(spans: Column) -> Column:
         spans,
         lambda s: F.struct(s["start"].alias("start"), F.array_position(kinds, s["kind"]).alias("place"), s["end"].alias("end"), s["kind"].alias("kind")),
     )
-    return F.array_sort(F.array_distinct(keyed))
+    return _named(F.sort_array(keyed), lambda s: F.filter(s, lambda x, i: (i == 0) | (x != F.get(s, i - 1))))
 
 
 def _listed(spans: Column) -> Column:
@@ -248,13 +279,15 @@ def mask_personal_data(documents: DataFrame) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     classifier = fit_classifier(documents.select(candidate_spans(text).alias("maybe")))
 
-    def step(state: Column, s: Column) -> Column:
-        new = F.concat(state["out"], F.substring(text, state["at"] + 1, s["start"] - state["at"]), F.lit("<"), s["kind"], F.lit(">"))
-        return F.struct(F.greatest(state["at"], s["end"]).alias("at"), F.when(s["start"] >= state["at"], new).otherwise(state["out"]).alias("out"))
+    def step(at: Column, s: Column) -> tuple[Column, Column]:
+        pieces = F.array(F.substring(text, at + 1, s["start"] - at), F.concat(F.lit("<"), s["kind"], F.lit(">")))
+        return F.greatest(at, s["end"]), F.when(s["start"] >= at, pieces).otherwise(F.array().cast("array<string>"))
 
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
     spans = _all_spans(base_spans(text), candidate_spans(text), classifier)
-    masked = F.aggregate(spans, start, step, lambda s: F.concat(s["out"], F.substring(text, s["at"] + 1, F.length(text))))
+    masked = _named(
+        spans,
+        lambda found: F.concat(F.array_join(_scanned(found, "string", step), ""), F.substring(text, F.coalesce(F.array_max(F.transform(found, lambda s: s["end"])), F.lit(0)) + 1, F.length(text))),
+    )
     risky = F.contains(text, F.lit("@")) | text.rlike(r"[0-9]|(?i)[\[(]at[\])]")
     columns = {"text": F.when(risky, masked).otherwise(F.col("text"))}
     out = documents.withColumns(columns)
