@@ -6,7 +6,9 @@ import numpy as np
 import pytest
 
 from forecheck.operators.selection import select
-from forecheck.plans.models import LOGISTIC
+from forecheck.operators.small_models import fit_predict
+from forecheck.operators.subset_fits import SubsetFits
+from forecheck.plans.models import LINEAR_SVM, LOGISTIC
 
 TERMS = ["a", "b", "c", "d"]
 
@@ -30,3 +32,26 @@ def test_selection_finds_the_terms_behind_the_label(rows, direction, floating):
     pairs = {r["stationcode"]: (sorted(r["features"]), r["mean_score"]) for r in got if r["size"] == 2}
     assert pairs["A"][0] == ["a", "b"] and pairs["B"][0] == ["c", "d"]
     assert min(p[1] for p in pairs.values()) > 0.95
+
+
+def test_the_number_of_spark_jobs_does_not_follow_the_rounds_of_a_search(rows):
+    sc = rows.sparkSession.sparkContext
+    sc.setJobGroup("one selection", "")
+    select(rows, LOGISTIC, TERMS, {"C": 1.0}, "forward", True).collect()
+    jobs = len(sc.statusTracker().getJobIdsForGroup("one selection"))
+    sc.setJobGroup("", "")
+    assert jobs <= 8
+
+
+@pytest.mark.parametrize("method", [LOGISTIC, LINEAR_SVM])
+def test_fits_side_by_side_equal_fits_one_by_one(method):
+    rng = np.random.default_rng(7)
+    x, times = rng.normal(size=(300, 5)), rng.integers(1, 4, 300).astype(float)
+    y = (x[:, 0] - x[:, 3] + rng.normal(size=300) > 0.7).astype(int)
+    ask = rng.normal(size=(40, 5))
+    fits = SubsetFits(x, y, times, ask, method, {"C": 1.0})
+    for near, subsets in [((), [(0,), (3,)]), ((0,), [(0, 1), (0, 3)]), ((), [(0, 1, 2, 3, 4)]), ((0, 1, 2, 3, 4), [(0, 1, 2, 3), (1, 2, 3, 4)])]:
+        for subset, got in zip(subsets, fits.scores(subsets, near).T):
+            want = fit_predict(x[:, subset], y, times, ask[:, subset], method, {"C": 1.0})
+            got = 1 / (1 + np.exp(-got)) if method is LOGISTIC else got
+            assert np.abs(got - want).max() < 1e-6
