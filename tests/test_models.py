@@ -155,3 +155,33 @@ def test_calibrated_scores_rise_with_the_margin():
         p = 1 / (1 + np.exp(fit.a * margin + fit.b))
         assert fit.a < 0 and (np.diff(p) >= 0).all()
         assert abs(p.mean() - bad.mean()) < 0.02
+
+
+def test_neighbour_settings_share_one_search(monkeypatch):
+    rng = np.random.default_rng(3)
+    x, y, m, ask = rng.integers(0, 4, (700, 3)).astype(float), rng.integers(0, 2, 700), rng.integers(1, 4, 700).astype(float), rng.integers(0, 4, (90, 3)).astype(float)
+    settings = [{"k": k, "weights": w} for k in (1, 3, 7) for w in ("uniform", "distance")]
+    searches, search = [], sm.knn_scores
+    monkeypatch.setattr(sm, "knn_scores", lambda *a: searches.append(1) or search(*a))
+    got = sm._fit_all(x, y, m, ask, sm.Method("knn", "knn", scale=False), settings)
+    assert len(searches) == 1
+    order = np.arange(700)
+    for p, (scores, _) in zip(settings, got):
+        for q, score in zip(ask, scores):
+            dist = np.sqrt(((x - q) ** 2).sum(1))
+            copies = np.repeat(np.lexsort((order, dist)), m[np.lexsort((order, dist))].astype(int))[: p["k"]]
+            weight = np.ones(len(copies)) if p["weights"] == "uniform" else (dist[copies] == 0) * 1.0 if dist[copies].min() == 0 else 1 / dist[copies]
+            assert abs(score - (weight @ y[copies]) / weight.sum()) < 1e-12
+
+
+def test_kernel_settings_of_one_gamma_share_their_features(monkeypatch):
+    rng = np.random.default_rng(4)
+    x, ask = rng.normal(size=(400, 3)), rng.normal(size=(50, 3))
+    y, m, method = (np.abs(x[:, 0]) > 0.8).astype(int), np.ones(400), sm.Method("rbf_svm", "rbf_svm")
+    settings = [{"C": c, "gamma": g} for c in (0.25, 4.0, 1.0) for g in (0.5, 2.0)]
+    drawn, draw = [], sm._random_features
+    monkeypatch.setattr(sm, "_random_features", lambda *a: drawn.append(1) or draw(*a))
+    together = sm._fit_all(x, y, m, ask, method, settings)
+    assert len(drawn) == 4  # training rows and rows to score, for each gamma
+    for p, (margin, _) in zip(settings, together):
+        assert np.abs(margin - sm._fit_all(x, y, m, ask, method, [p])[0][0]).max() < 1e-6
