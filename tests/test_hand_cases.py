@@ -236,3 +236,15 @@ def test_reliability_matches_brute_force(spark):
         assert r["bad_share"] == pytest.approx(bad / cnt)
         assert r["bin_low"] == pytest.approx(k[1] / 10)
     assert got[("A", 9)]["n"] >= 2  # 1.0 joins the last bin
+
+
+def test_temperatures_alone_give_the_same_rows(spark):
+    """Among releases of the same time the higher temperature counts, whatever the weather says."""
+    time, release = "2018-06-02 15:00:00", "2018-06-01 07:00:00"
+    fc = _fc(spark, [("A", time, release, 1, 70.0), ("A", time, release, 1, 75.0), ("A", "2018-06-02 16:00:00", release, 1, None)])
+    fc = fc.withColumn("rel_humidity", 100 - F.col("temp"))
+    obs = _obs(spark, [("A", "2018-06-02 16:00:00", 72.0), ("A", "2018-06-02 16:00:00", 73.0)])
+    whole, short = (verification_table(fc, obs, _periods(spark), weather=w) for w in (True, False))
+    assert not [c for c in short.columns if "humidity" in c or "sunshine" in c]
+    assert sorted(map(str, short.collect())) == sorted(map(str, whole.select(short.columns).collect()))
+    assert sorted(r.abs_err for r in short.collect() if r.abs_err is not None) == [2.0, 3.0]

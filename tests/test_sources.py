@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from forecheck.functions.names import sanitize_names
-from forecheck.plans import inputs
+from forecheck.plans import inputs, misses
 from forecheck.settings import VerificationSettings
 from forecheck.sources.feeds import check_forecasts, read_feed_files, read_table
 from tests.conftest import assert_same_rows, data_dir
@@ -52,6 +52,18 @@ def test_forecast_side_is_built_once(spark, capsys, changes):
     assert "ReusedExchange" in capsys.readouterr().out
 
 
+def test_times_are_parsed_once(spark, capsys):
+    raw = spark.read.parquet(f"{data_dir('sf0.001')}/fcst_hourly.parquet")
+    check_forecasts(raw)[0].filter("year(ept) = 2018 and month(ept) > 3 and hour(historydate) = 7").explain()
+    assert capsys.readouterr().out.count("RLIKE") == 2  # one for each of the two times
+
+
+def test_corrections_read_the_forecasts_once(spark, capsys):
+    # the known errors and the forecasts to correct come from the same hours
+    misses.corrected_forecasts(spark, data_dir("sf0.001")).explain()
+    assert capsys.readouterr().out.count("Scan parquet") <= 4  # matched and unmatched hours, each with observations
+
+
 def test_writes_keep_earlier_runs(spark):
     from forecheck.sources.sinks import output_root, run_path, write_table
 
