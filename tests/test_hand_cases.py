@@ -248,3 +248,19 @@ def test_temperatures_alone_give_the_same_rows(spark):
     assert not [c for c in short.columns if "humidity" in c or "sunshine" in c]
     assert sorted(map(str, short.collect())) == sorted(map(str, whole.select(short.columns).collect()))
     assert sorted(r.abs_err for r in short.collect() if r.abs_err is not None) == [2.0, 3.0]
+
+
+def test_many_lines_take_one_narrow_aggregate(spark, capsys):
+    """The aggregate stays as wide as for one line; a group without values keeps its lines."""
+    rows = spark.createDataFrame([("A", 1.0, 3.0), ("A", 2.0, 5.0), ("A", 4.0, 9.0), ("B", None, 1.0)], "g string, x double, y double")
+    lines = [({"k": k}, F.col("x") * k, F.col("y") + k) for k in range(1, 41)]
+    fits = fit_lines(rows, ["g"], lines, [("k", "int")], with_max_x=True)
+    fits.explain()
+    assert capsys.readouterr().out.count("regr_slope(") <= 2  # sums of a task, then of all
+    got = {(r.g, r.k): r for r in fits.collect()}
+    assert len(got) == 80
+    for k in range(1, 41):
+        a, b = got["A", k], got["B", k]
+        assert (a.n, a.max_x) == (3, 4.0 * k)
+        assert (a.slope, a.intercept) == (pytest.approx(2 / k), pytest.approx(1 + k))
+        assert (b.n, b.slope, b.intercept, b.max_x) == (0, None, None, None)

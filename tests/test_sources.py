@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from forecheck.functions.names import sanitize_names
 from forecheck.plans import inputs, misses
 from forecheck.settings import VerificationSettings
-from forecheck.sources.feeds import check_forecasts, read_feed_files, read_table
+from forecheck.sources.feeds import check_forecasts, read_feed_files, read_table, typed_observations_with_id
 from tests.conftest import assert_same_rows, data_dir
 
 
@@ -58,6 +58,12 @@ def test_times_are_parsed_once(spark, capsys):
     assert capsys.readouterr().out.count("RLIKE") == 2  # one for each of the two times
 
 
+def test_times_of_observations_with_ids_are_parsed_once(spark, capsys):
+    raw = spark.read.parquet(f"{data_dir('sf0.001')}/obs_hourly.parquet")
+    typed_observations_with_id(raw).filter("year(ept) = 2018 and month(ept) > 3").explain()
+    assert capsys.readouterr().out.count("RLIKE") == 1
+
+
 def test_corrections_read_the_forecasts_once(spark, capsys):
     # the known errors and the forecasts to correct come from the same hours
     misses.corrected_forecasts(spark, data_dir("sf0.001")).explain()
