@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from forecheck.operators.selection import select
+from forecheck.operators.selection import select, weighted_auroc
 from forecheck.operators.small_models import fit_predict
 from forecheck.operators.subset_fits import SubsetFits
 from forecheck.plans.models import LINEAR_SVM, LOGISTIC
@@ -55,3 +55,23 @@ def test_fits_side_by_side_equal_fits_one_by_one(method):
             want = fit_predict(x[:, subset], y, times, ask[:, subset], method, {"C": 1.0})
             got = 1 / (1 + np.exp(-got)) if method is LOGISTIC else got
             assert np.abs(got - want).max() < 1e-6
+
+
+def test_only_the_last_steps_of_a_fit_take_double_precision(monkeypatch):
+    rng = np.random.default_rng(8)
+    x = rng.normal(size=(400, 6))
+    y = (x[:, 1] + rng.normal(size=400) > 0.5).astype(int)
+    fits = SubsetFits(x, y, np.ones(400), x, LOGISTIC, {"C": 1.0})
+    fits.scores([(1,)], ())
+    seen, slopes = [], SubsetFits._slopes
+    monkeypatch.setattr(SubsetFits, "_slopes", lambda self, margin, *rest: seen.append(margin) or slopes(self, margin, *rest))
+    fits.scores([(1, k) for k in (0, 2, 3, 4, 5)], (1,))
+    # steps, not the single look at the known solution
+    kinds = [m.dtype for m in seen if m.shape[1] > 1]
+    assert kinds[:2] == [np.float32] * 2 and kinds[-1] == np.float64 and len(kinds) <= 5
+
+
+def test_undefined_scores_tie():
+    y, w = np.array([1, 0, 1, 0]), np.ones(4)
+    assert weighted_auroc(y, np.full(4, np.nan), w) == 0.5
+    assert weighted_auroc(y, np.array([2.0, 1.0, 2.0, 2.0]), w) == 0.75
