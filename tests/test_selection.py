@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from forecheck.operators import small_models
 from forecheck.operators.selection import select, weighted_auroc
 from forecheck.operators.small_models import fit_predict
 from forecheck.operators.subset_fits import SubsetFits
@@ -75,3 +76,15 @@ def test_undefined_scores_tie():
     y, w = np.array([1, 0, 1, 0]), np.ones(4)
     assert weighted_auroc(y, np.full(4, np.nan), w) == 0.5
     assert weighted_auroc(y, np.array([2.0, 1.0, 2.0, 2.0]), w) == 0.75
+
+
+def test_svm_fits_start_from_the_solution_for_the_smaller_penalty_setting(monkeypatch):
+    rng = np.random.default_rng(9)
+    x = rng.normal(size=(300, 4))
+    y = (x[:, 2] + rng.normal(size=300) > 0.5).astype(int)
+    settings, starts, newton = [{"C": c} for c in (4.0, 0.5, 1.0)], [], small_models._newton
+    alone = [fit_predict(x, y, np.ones(300), x, LINEAR_SVM, s) for s in settings]
+    monkeypatch.setattr(small_models, "_newton", lambda *a, start=None: starts.append(start is not None) or newton(*a, start=start))
+    together = small_models._fit_all(x, y, np.ones(300), x, LINEAR_SVM, settings)
+    assert starts == [False, True, True]
+    assert all(np.abs(margin - want).max() < 1e-6 for (_, margin), want in zip(together, alone))
