@@ -70,6 +70,22 @@ def test_corrections_read_the_forecasts_once(spark, capsys):
     assert capsys.readouterr().out.count("Scan parquet") <= 4  # matched and unmatched hours, each with observations
 
 
+def test_scored_forecasts_are_shuffled_once(spark, capsys):
+    # the choice of the latest release leaves them where observations of the hour arrive
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        inputs.verified(spark, data_dir("sf0.001")).filter("err is not null").explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 2  # forecasts and observations
+
+
+def test_weather_misses_match_observed_hours_only(spark, capsys):
+    misses.weather_misses(spark, data_dir("sf0.001")).explain()
+    assert "LeftAnti" not in capsys.readouterr().out
+
+
 def test_writes_keep_earlier_runs(spark):
     from forecheck.sources.sinks import output_root, run_path, write_table
 
