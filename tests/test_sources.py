@@ -86,6 +86,16 @@ def test_weather_misses_match_observed_hours_only(spark, capsys):
     assert "LeftAnti" not in capsys.readouterr().out
 
 
+def test_a_folder_gets_one_file_from_many_tasks(spark):
+    from forecheck.sources.sinks import run_path, write_table
+
+    path = run_path(spark, "folder_check")
+    rows = spark.range(0, 4000, 1, 8).selectExpr("concat('S', id % 3) as stationcode", "id")
+    assert write_table(rows, path, ("stationcode",)).count() == 4000
+    for code in ("S0", "S1", "S2"):
+        assert len([f for f in os.listdir(os.path.join(path, f"stationcode={code}")) if f.endswith(".parquet")]) == 1
+
+
 def test_writes_keep_earlier_runs(spark):
     from forecheck.sources.sinks import output_root, run_path, write_table
 
