@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from forecheck.operators.extremes import extreme_hours
 from forecheck.functions.numeric import round_half_even
 from forecheck.operators import curves
 from forecheck.operators.boxstats import box_stats
@@ -264,3 +265,15 @@ def test_many_lines_take_one_narrow_aggregate(spark, capsys):
         assert (a.n, a.max_x) == (3, 4.0 * k)
         assert (a.slope, a.intercept) == (pytest.approx(2 / k), pytest.approx(1 + k))
         assert (b.n, b.slope, b.intercept, b.max_x) == (0, None, None, None)
+
+
+def test_cohorts_of_hours_come_from_one_ranking(spark, capsys):
+    day = datetime.date(2019, 6, 1)
+    rows = [("A", 1, float(i), datetime.datetime(2019, 6, 1, i), day) for i in range(24)]
+    v = spark.createDataFrame(rows, "stationcode string, daysahead int, abs_err double, ept timestamp_ntz, date date")
+    picked = extreme_hours(v, 2)
+    got = sorted((r.cohort, r["rank"], r.abs_err) for r in picked.collect())
+    assert got == [("best", 1, 0.0), ("best", 2, 1.0), ("middle", 1, 5.0), ("middle", 2, 4.0), ("worst", 1, 23.0), ("worst", 2, 22.0)]
+    capsys.readouterr()
+    picked.explain()
+    assert "Union" not in capsys.readouterr().out  # cohorts of their own would each rank the hours again
