@@ -37,3 +37,13 @@ def test_each_month_is_scored_by_earlier_months_only(spark):
         assert (row["n_train"], row["n"], row["n_bad"]) == (len(train), len(now), now["y"].sum())
         assert row["auroc"] == pytest.approx(weighted_auroc(now["y"].to_numpy(), s.round(9), np.ones(len(now))), abs=1e-9)
         assert row["auroc"] > 0.6
+
+
+def test_rows_are_not_copied_for_later_months(spark, monkeypatch, capsys):
+    kept = []
+    monkeypatch.setattr("forecheck.plans.backtest.cut_lineage", lambda df: kept.append(df) or df)
+    rows = [("A", datetime.datetime(2019, m, 1), m % 2, float(m)) for m in range(1, 7)]
+    backtest(spark.createDataFrame(rows, "stationcode string, ept timestamp_ntz, fcst_quality int, a double"), ["a"])
+    for df in kept:
+        df.explain()
+    assert "explode(" not in capsys.readouterr().out
