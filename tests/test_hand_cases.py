@@ -8,11 +8,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from forecheck.operators.extremes import extreme_hours
 from forecheck.functions.numeric import round_half_even
 from forecheck.operators import curves
 from forecheck.operators.boxstats import box_stats
 from forecheck.operators.changes import add_forecast_changes, observed_changes
+from forecheck.operators.extremes import extreme_hours
 from forecheck.operators.trends import fit_lines, pair_density
 from forecheck.operators.verify import verification_table
 from forecheck.settings import VerificationSettings
@@ -268,8 +268,8 @@ def test_many_lines_take_one_narrow_aggregate(spark, capsys):
 
 
 def test_cohorts_of_hours_come_from_one_ranking(spark, capsys):
-    day = datetime.date(2019, 6, 1)
-    rows = [("A", 1, float(i), datetime.datetime(2019, 6, 1, i), day) for i in range(24)]
+    day = dt.date(2019, 6, 1)
+    rows = [("A", 1, float(i), dt.datetime(2019, 6, 1, i), day) for i in range(24)]
     v = spark.createDataFrame(rows, "stationcode string, daysahead int, abs_err double, ept timestamp_ntz, date date")
     picked = extreme_hours(v, 2)
     got = sorted((r.cohort, r["rank"], r.abs_err) for r in picked.collect())

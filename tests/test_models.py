@@ -185,3 +185,17 @@ def test_kernel_settings_of_one_gamma_share_their_features(monkeypatch):
     assert len(drawn) == 4  # training rows and rows to score, for each gamma
     for p, (margin, _) in zip(settings, together):
         assert np.abs(margin - sm._fit_all(x, y, m, ask, method, [p])[0][0]).max() < 1e-6
+
+
+def test_quick_fits_share_one_copy_of_the_rows(spark, capsys):
+    rows = spark.createDataFrame(
+        [("A", dt.datetime(2019, 6, 1 + i % 28, i % 24), int(i % 3 == 0), float(i % 7), i % 5 == 4, i % 4, float(i % 3)) for i in range(120)],
+        "stationcode string, ept timestamp_ntz, fcst_quality int, abs_err double, is_test boolean, fold int, a double",
+    ).withColumn("is_test", F.col("is_test").cast("int"))
+    s = sm.run(rows, models.LOGISTIC, ["a"], [{"C": 1.0}], folds=4, final=True)
+    got = s.groupBy("_fit").agg(F.sum("_mult")).collect()
+    train = rows.filter("is_test = 0").groupBy("fold").count().collect()
+    assert {r[0]: r[1] for r in got} == {**{r[0]: r[1] for r in train}, -1: rows.filter("is_test = 1").count()}
+    capsys.readouterr()
+    s.explain()
+    assert "explode(" not in capsys.readouterr().out
